@@ -129,3 +129,47 @@ def street_totals(locations: DataFrame) -> DataFrame:
 def top_streets(locations: DataFrame, n: int = 100) -> DataFrame:
     """The n addresses with most tickets; ties to the smaller address."""
     return street_totals(locations).orderBy(F.desc("ticket_count"), F.asc("street_address")).limit(n)
+
+
+# ----- reference SQL (DuckDB) -------------------------------------------------------
+# Over a relation named `staged` (see STAGED_TICKETS_SQL).
+CODE_VARIANTS_SQL = """
+SELECT infraction_code, infraction_description, set_fine_amount, count(*) AS occurrence_count
+FROM staged WHERE infraction_code IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DIM_INFRACTION_CODES_SQL = """
+SELECT md5(CAST(v.infraction_code AS VARCHAR)) AS infraction_code_id,
+       v.infraction_code, v.infraction_description, v.set_fine_amount AS standard_fine_amount,
+       CAST(c.total_tickets AS BIGINT) AS total_tickets, c.first_seen_date, c.last_seen_date
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY infraction_code
+      ORDER BY occurrence_count DESC, infraction_description ASC NULLS LAST, set_fine_amount ASC NULLS LAST) AS rn
+  FROM (SELECT infraction_code, infraction_description, set_fine_amount, count(*) AS occurrence_count
+        FROM staged WHERE infraction_code IS NOT NULL GROUP BY 1, 2, 3)
+) v
+JOIN (
+  SELECT infraction_code, count(*) AS total_tickets, min(infraction_date) AS first_seen_date,
+         max(infraction_date) AS last_seen_date
+  FROM staged WHERE infraction_code IS NOT NULL GROUP BY 1
+) c ON v.infraction_code = c.infraction_code
+WHERE v.rn = 1
+"""
+
+DIM_LOCATIONS_SQL = """
+SELECT md5(concat_ws('-', location1, coalesce(location2, ''))) AS location_key,
+       location1, location2,
+       CASE WHEN location2 IS NOT NULL AND location2 <> '' THEN location1 || ' at ' || location2
+            ELSE location1 END AS location_display,
+       CAST(count(*) AS BIGINT) AS ticket_count
+FROM staged WHERE location1 IS NOT NULL
+GROUP BY location1, location2
+"""
+
+# Over a relation named `locations` (see DIM_LOCATIONS_SQL).
+TOP_STREETS_SQL = """
+SELECT location2 AS street_address, CAST(sum(ticket_count) AS BIGINT) AS ticket_count
+FROM locations WHERE location2 IS NOT NULL AND location2 <> ''
+GROUP BY 1 ORDER BY ticket_count DESC, street_address ASC LIMIT 100
+"""

@@ -77,3 +77,24 @@ def merge_survivors(fact_rows: DataFrame, staged_rows: DataFrame) -> DataFrame:
     """Per ticket key, the survivor among existing fact rows and new staged rows."""
     combined = fact_rows.select(*STAGED_COLUMNS).unionByName(staged_rows.select(*STAGED_COLUMNS))
     return build_fact(combined)
+
+
+# ----- reference SQL (DuckDB) -------------------------------------------------------
+# Deduplication and keys over a relation named `enriched` (see ENRICHED_TICKETS_SQL).
+FACT_TICKETS_SQL = """
+SELECT
+  md5(concat_ws('-',
+      coalesce(tag_number_masked, '_dbt_utils_surrogate_key_null_'),
+      coalesce(CAST(infraction_date AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+      coalesce(time_of_infraction, '_dbt_utils_surrogate_key_null_'),
+      CAST(coalesce(infraction_code, 0) AS VARCHAR),
+      coalesce(location2, '_dbt_utils_surrogate_key_null_'))) AS ticket_id,
+  * EXCLUDE (rn)
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY tag_number_masked, infraction_date, time_of_infraction, infraction_code, location2
+    ORDER BY infraction_description ASC NULLS LAST, set_fine_amount ASC NULLS LAST,
+             location1 ASC NULLS LAST, officer_tag_number ASC NULLS LAST, province ASC NULLS LAST) AS rn
+  FROM enriched
+) WHERE rn = 1
+"""

@@ -98,3 +98,49 @@ def undated_count(lines: DataFrame) -> DataFrame:
     """One row: how many source lines are dropped for an unparseable date."""
     bad = C.parse_ticket_date(F.col("date_of_infraction")).isNull()
     return lines.agg(F.count_if(bad).alias("dropped_undated"))
+
+
+# ----- reference SQL (DuckDB) -------------------------------------------------------
+# The same cleaning rules stated in DuckDB SQL over a `ticket_rows` view; tests
+# compare the Spark jobs with it.
+_SQL_WS = (
+    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
+
+def _sql_missing(c: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in ("",) + C.MISSING_TOKENS)
+    return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
+
+
+def _sql_strip(e: str) -> str:
+    return f"regexp_replace({e}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def _sql_number(c: str) -> str:
+    n = f"TRY_CAST({_sql_strip(_sql_missing(c))} AS DOUBLE)"
+    return f"CASE WHEN isfinite({n}) AND abs({n}) < 9e18 THEN trunc({n}) END"
+
+
+_SQL_DATE = _sql_strip(_sql_missing("date_of_infraction"))
+
+RAW_TICKETS_SQL = f"""
+SELECT * FROM (
+  SELECT
+    source_file,
+    resource_name,
+    {_sql_missing('tag_number_masked')} AS tag_number_masked,
+    CASE WHEN regexp_full_match({_SQL_DATE}, '[0-9]{{8}}')
+         THEN CAST(try_strptime({_SQL_DATE}, '%Y%m%d') AS DATE) END AS date_of_infraction,
+    TRY_CAST({_sql_number('infraction_code')} AS INTEGER) AS infraction_code,
+    {_sql_strip(f"coalesce({_sql_missing('infraction_description')}, 'nan')")} AS infraction_description,
+    TRY_CAST({_sql_strip(_sql_missing('set_fine_amount'))} AS DECIMAL(10,2)) AS set_fine_amount,
+    printf('%04d', CAST(coalesce({_sql_number('time_of_infraction')}, 0) AS BIGINT)) AS time_of_infraction,
+    upper({_sql_strip(f"coalesce({_sql_missing('location1')}, 'nan')")}) AS location1,
+    upper({_sql_strip(f"coalesce({_sql_missing('location2')}, 'nan')")}) AS location2,
+    {_sql_missing('officer_tag_number')} AS officer_tag_number,
+    {_sql_missing('province')} AS province
+  FROM ticket_rows
+) WHERE date_of_infraction IS NOT NULL
+"""

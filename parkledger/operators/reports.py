@@ -167,3 +167,60 @@ def day_of_week(fact: DataFrame) -> DataFrame:
         "tickets",
         money_mean(F.col("fines"), F.col("fined")).alias("avg_fine"),
     )
+
+
+# ----- reference SQL (DuckDB) -------------------------------------------------------
+# Over relations named `monthly`, `codes` and `fact` (see MONTHLY_ROLLUP_SQL,
+# DIM_INFRACTION_CODES_SQL, FACT_TICKETS_SQL).
+KPI_SUMMARY_SQL = """
+SELECT CAST(t AS BIGINT) AS total_tickets,
+       CAST(round(f, 0) AS DECIMAL(20,2)) AS total_revenue_cad,
+       CASE WHEN t > 0 THEN CAST((sign(c) * ((2 * abs(c) + t) // (2 * t))) / 100.0 AS DECIMAL(10,2)) END
+         AS avg_fine_cad,
+       CAST((SELECT count(*) FROM codes) AS BIGINT) AS unique_violation_types
+FROM (SELECT coalesce(sum(ticket_count), 0) AS t, sum(total_fines_cad) AS f,
+             CAST(coalesce(sum(total_fines_cad), 0) * 100 AS BIGINT) AS c FROM monthly)
+"""
+
+ANNUAL_TREND_SQL = """
+SELECT year, CAST(sum(ticket_count) AS BIGINT) AS tickets,
+       CAST(round(sum(total_fines_cad), 0) AS DECIMAL(20,2)) AS revenue_cad
+FROM monthly GROUP BY year
+"""
+
+MONTHLY_SEASONALITY_SQL = """
+SELECT month, CAST(round_even(sum(ticket_count) / count(*), 0) AS DOUBLE) AS avg_monthly_tickets,
+       CAST(sum(ticket_count) AS BIGINT) AS total_tickets
+FROM monthly GROUP BY month
+"""
+
+TIME_OF_DAY_SPLIT_SQL = """
+SELECT 'Morning' AS bucket, CAST(coalesce(sum(morning_ticket_count), 0) AS BIGINT) AS tickets FROM monthly
+UNION ALL SELECT 'Afternoon', CAST(coalesce(sum(afternoon_ticket_count), 0) AS BIGINT) FROM monthly
+UNION ALL SELECT 'Evening', CAST(coalesce(sum(evening_ticket_count), 0) AS BIGINT) FROM monthly
+UNION ALL SELECT 'Night', CAST(coalesce(sum(night_ticket_count), 0) AS BIGINT) FROM monthly
+"""
+
+VIOLATIONS_SQL = """
+SELECT infraction_description, standard_fine_amount, total_tickets, first_seen_date, last_seen_date
+FROM codes ORDER BY total_tickets DESC, infraction_code ASC LIMIT 100
+"""
+
+FINE_DISTRIBUTION_SQL = """
+SELECT set_fine_amount, CAST(count(*) AS BIGINT) AS ticket_count
+FROM fact WHERE set_fine_amount > 0 GROUP BY 1
+"""
+
+HOUR_DAY_HEATMAP_SQL = """
+SELECT day_of_week_num, day_of_week_name, infraction_hour, CAST(count(*) AS BIGINT) AS tickets
+FROM fact WHERE infraction_hour IS NOT NULL AND infraction_hour >= 0 AND day_of_week_name <> ''
+GROUP BY 1, 2, 3
+"""
+
+DAY_OF_WEEK_SQL = """
+SELECT day_of_week_num, day_of_week_name, CAST(n AS BIGINT) AS tickets,
+       CASE WHEN fined > 0 THEN sign(c) * ((2 * abs(c) + fined) // (2 * fined)) / 100.0 END AS avg_fine
+FROM (SELECT day_of_week_num, day_of_week_name, count(*) AS n, count(set_fine_amount) AS fined,
+             CAST(sum(set_fine_amount) * 100 AS BIGINT) AS c
+      FROM fact WHERE day_of_week_name <> '' GROUP BY 1, 2)
+"""

@@ -115,3 +115,47 @@ def monthly_top_code(fact: DataFrame) -> DataFrame:
         (-F.col("top.neg_code")).cast("int").alias("top_infraction_code"),
         F.coalesce(F.col("top.n"), F.lit(0)).cast("bigint").alias("top_code_tickets"),
     )
+
+
+# ----- reference SQL (DuckDB) -------------------------------------------------------
+# Monthly rollup over a relation named `fact` (see FACT_TICKETS_SQL).
+MONTHLY_ROLLUP_SQL = """
+SELECT
+  CAST(y AS INTEGER) AS year,
+  CAST(m AS INTEGER) AS month,
+  printf('%d-%02d', y, m) AS year_month,
+  CAST(ticket_count AS BIGINT) AS ticket_count,
+  CAST(total_fines_cad AS DECIMAL(20,2)) AS total_fines_cad,
+  CASE WHEN fined > 0 THEN
+    sign(cents) * ((2 * abs(cents) + fined) // (2 * fined)) / 100.0 END AS avg_fine_cad,
+  CAST(unique_infraction_codes AS BIGINT) AS unique_infraction_codes,
+  CAST(unique_streets AS BIGINT) AS unique_streets,
+  CAST(weekend AS BIGINT) AS weekend_ticket_count,
+  CAST(morning AS BIGINT) AS morning_ticket_count,
+  CAST(afternoon AS BIGINT) AS afternoon_ticket_count,
+  CAST(evening AS BIGINT) AS evening_ticket_count,
+  CAST(night AS BIGINT) AS night_ticket_count,
+  CAST(top_code AS INTEGER) AS top_infraction_code
+FROM (
+  SELECT
+    infraction_year AS y, infraction_month AS m,
+    count(*) AS ticket_count,
+    sum(set_fine_amount) AS total_fines_cad,
+    CAST(sum(set_fine_amount) * 100 AS BIGINT) AS cents,
+    count(set_fine_amount) AS fined,
+    count(DISTINCT infraction_code) AS unique_infraction_codes,
+    count(DISTINCT location1) AS unique_streets,
+    count(*) FILTER (WHERE is_weekend) AS weekend,
+    count(*) FILTER (WHERE time_of_day_bucket = 'Morning') AS morning,
+    count(*) FILTER (WHERE time_of_day_bucket = 'Afternoon') AS afternoon,
+    count(*) FILTER (WHERE time_of_day_bucket = 'Evening') AS evening,
+    count(*) FILTER (WHERE time_of_day_bucket = 'Night') AS night
+  FROM fact GROUP BY 1, 2
+) totals
+LEFT JOIN (
+  SELECT y, m, arg_max(c, (n, -c)) AS top_code FROM (
+    SELECT infraction_year AS y, infraction_month AS m, infraction_code AS c, count(*) AS n
+    FROM fact WHERE infraction_code IS NOT NULL GROUP BY 1, 2, 3
+  ) GROUP BY 1, 2
+) tops USING (y, m)
+"""

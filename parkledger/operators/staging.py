@@ -59,3 +59,45 @@ def enrich_tickets(staged: DataFrame) -> DataFrame:
 
 def enriched_order(df: DataFrame) -> DataFrame:
     return df.select(*ENRICHED_COLUMNS)
+
+
+# ----- reference SQL (DuckDB) -------------------------------------------------------
+# Staging and enrichment over a relation named `raw` (see RAW_TICKETS_SQL).
+STAGED_TICKETS_SQL = """
+SELECT
+  tag_number_masked,
+  date_of_infraction AS infraction_date,
+  infraction_code,
+  trim(infraction_description) AS infraction_description,
+  set_fine_amount,
+  lpad(coalesce(time_of_infraction, '0000'), 4, '0') AS time_of_infraction,
+  nullif(upper(trim(location1)), '') AS location1,
+  nullif(upper(trim(location2)), '') AS location2,
+  nullif(officer_tag_number, '') AS officer_tag_number,
+  nullif(upper(trim(province)), '') AS province
+FROM raw
+WHERE date_of_infraction IS NOT NULL AND tag_number_masked IS NOT NULL
+"""
+
+ENRICHED_TICKETS_SQL = """
+SELECT *,
+  CASE WHEN infraction_hour IS NULL THEN NULL
+       WHEN infraction_hour BETWEEN 6 AND 11 THEN 'Morning'
+       WHEN infraction_hour BETWEEN 12 AND 17 THEN 'Afternoon'
+       WHEN infraction_hour BETWEEN 18 AND 22 THEN 'Evening'
+       ELSE 'Night' END AS time_of_day_bucket,
+  dayofweek(infraction_date) IN (0, 6) AS is_weekend
+FROM (
+  SELECT *,
+    CAST(year(infraction_date) AS INTEGER) AS infraction_year,
+    CAST(month(infraction_date) AS INTEGER) AS infraction_month,
+    CAST(day(infraction_date) AS INTEGER) AS infraction_day,
+    CAST(dayofweek(infraction_date) AS INTEGER) AS day_of_week_num,
+    dayname(infraction_date) AS day_of_week_name,
+    CAST(weekofyear(infraction_date) AS INTEGER) AS iso_week,
+    CAST(quarter(infraction_date) AS INTEGER) AS infraction_quarter,
+    CASE WHEN regexp_full_match(time_of_infraction, '[0-9]{4}')
+         THEN CAST(left(time_of_infraction, 2) AS INTEGER) END AS infraction_hour
+  FROM staged
+)
+"""
