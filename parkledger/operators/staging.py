@@ -13,14 +13,17 @@ def _upper_trim_or_null(name: str):
     return F.nullif(F.upper(F.trim(F.col(name))), F.lit(""))
 
 
-def stage_tickets(raw: DataFrame) -> DataFrame:
+def stage_tickets(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw rows that have a date and a tag, with staging's light normalisation.
 
     Text is trimmed of spaces only (tabs stay), locations and province are
     upper-cased and NULL when blank, the time is padded and cut to four
-    characters, an empty officer id becomes NULL.
+    characters, an empty officer id becomes NULL. `keep` lists extra input
+    columns carried in front.
     """
+    keep = keep or []
     return raw.filter(F.col("date_of_infraction").isNotNull() & F.col("tag_number_masked").isNotNull()).select(
+        *[F.col(k) for k in keep],
         F.col("tag_number_masked"),
         F.col("date_of_infraction").alias("infraction_date"),
         F.col("infraction_code"),
