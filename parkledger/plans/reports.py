@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkledger.operators import approx as A
 from parkledger.operators import dims as D
 from parkledger.operators import drilldown as X
 from parkledger.operators import quality as Q
@@ -227,3 +228,16 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.run_quality_checks(_models(spark, source_dir))
+
+
+# ----- sketches ----------------------------------------------------------------------------
+def approx_monthly_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_monthly_distincts(fact_tickets(spark, source_dir))
+
+
+def approx_monthly_top_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_monthly_top_code(fact_tickets(spark, source_dir))
+
+
+def approx_top_streets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_top_streets(staged_tickets(spark, source_dir))
