@@ -57,3 +57,15 @@ def storage_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, never-used folder below the storage root."""
     return f"{storage_root(spark)}/parkledger/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Executor-side Python (the landed-file decoder) then runs even where the
+    package is not installed on the workers.
+    """
+    import parkledger
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(parkledger)
