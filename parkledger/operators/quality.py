@@ -42,15 +42,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def check_not_null(models: dict[str, DataFrame]) -> DataFrame:
+def check_not_null(models: dict[str, DataFrame], checks: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per declared column: how many rows of its model hold NULL there.
 
     Each model is scanned once: all of its declared columns are counted in a
     single aggregate, then turned into rows.
     """
+    checks = NOT_NULL_CHECKS if checks is None else checks
     frames = []
-    for model in dict.fromkeys(m for m, _ in NOT_NULL_CHECKS):
-        cols = [c for m, c in NOT_NULL_CHECKS if m == model]
+    for model in dict.fromkeys(m for m, _ in checks):
+        cols = [c for m, c in checks if m == model]
         counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         frames.append(
             counts.unpivot([], cols, "column_name", "failures").select(
@@ -60,10 +61,10 @@ def check_not_null(models: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def check_unique(models: dict[str, DataFrame]) -> DataFrame:
+def check_unique(models: dict[str, DataFrame], checks: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per declared column: distinct non-NULL values that occur in more than one row."""
     frames = []
-    for model, col in UNIQUE_CHECKS:
+    for model, col in UNIQUE_CHECKS if checks is None else checks:
         repeated = (
             models[model]
             .filter(F.col(col).isNotNull())
