@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkledger.functions.calendar import year_month_label
@@ -16,14 +16,15 @@ def _bucket_count(name: str):
     return F.count_if(F.col("time_of_day_bucket") == name)
 
 
-def code_month_counts(fact: DataFrame) -> DataFrame:
-    """Per (year, month, code): tickets and the additive measures of those tickets.
+def cell_counts(fact: DataFrame) -> DataFrame:
+    """Per (year, month, code, qualifier): tickets and their additive measures.
 
-    The first of two aggregation levels. It runs partially before its shuffle
-    and leaves at most (months x codes) rows, so a month or code holding a
-    third of all tickets never reaches one task as raw rows.
+    The rollup's only pass over the fact. It runs partially before its
+    shuffle and leaves at most one row per (month, code, qualifier), so a
+    month or code holding a third of all tickets never reaches one task as
+    raw rows; every later step works on these few cells.
     """
-    return fact.groupBy(*_MONTH, "infraction_code").agg(
+    return fact.groupBy(*_MONTH, "infraction_code", "location1").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("set_fine_amount").alias("fines"),
         F.count("set_fine_amount").alias("fined"),
@@ -44,34 +45,34 @@ def _top_code(n_col: str = "n"):
     return F.max(rank)
 
 
-def monthly_from_code_counts(counts: DataFrame) -> DataFrame:
-    """Second level: one row per month from the per-code rows."""
-    top = _top_code().alias("top")
-    return counts.groupBy(*_MONTH).agg(
+def monthly_from_cells(cells: DataFrame) -> DataFrame:
+    """One row per month from the cells.
+
+    Each cell first learns its code's monthly total (a window over the cells
+    of one month and code), so the top code, the distinct counts and the sums
+    come out of one month-level aggregate.
+    """
+    code_total = F.sum("n").over(Window.partitionBy(*_MONTH, "infraction_code"))
+    ranked = cells.withColumn("code_n", code_total)
+    return ranked.groupBy(*_MONTH).agg(
         F.sum("n").alias("ticket_count"),
         F.sum("fines").cast(MONEY_SUM_TYPE).alias("total_fines_cad"),
         F.sum("fined").alias("fined"),
-        F.count("infraction_code").alias("unique_infraction_codes"),
+        F.count_distinct("infraction_code").alias("unique_infraction_codes"),
+        F.count_distinct("location1").alias("unique_streets"),
         F.sum("weekend").alias("weekend_ticket_count"),
         F.sum("morning").alias("morning_ticket_count"),
         F.sum("afternoon").alias("afternoon_ticket_count"),
         F.sum("evening").alias("evening_ticket_count"),
         F.sum("night").alias("night_ticket_count"),
-        top,
+        _top_code("code_n").alias("top"),
     )
 
 
-def monthly_qualifier_counts(fact: DataFrame) -> DataFrame:
-    """Distinct non-NULL location1 values per month."""
-    return fact.groupBy(*_MONTH).agg(F.count_distinct("location1").alias("unique_streets"))
-
-
 def monthly_rollup(fact: DataFrame) -> DataFrame:
     """One row per month present in the fact, in the rollup's column order."""
-    per_code = monthly_from_code_counts(code_month_counts(fact))
-    streets = monthly_qualifier_counts(fact)
-    joined = per_code.join(streets, _MONTH, "inner")
-    return joined.select(
+    months = monthly_from_cells(cell_counts(fact))
+    return months.select(
         F.col("infraction_year").alias("year"),
         F.col("infraction_month").alias("month"),
         year_month_label(F.col("infraction_year"), F.col("infraction_month")).alias("year_month"),
