@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,8 +18,10 @@ def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> int
     """
     spark = df.sparkSession
     tmp = f"{scratch}/{name}-{uuid.uuid4().hex[:8]}"
+    written = Observation(f"extract_{name}")
     (
-        df.coalesce(1)
+        df.observe(written, F.count(F.lit(1)).alias("rows"))
+        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
@@ -36,9 +38,7 @@ def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> int
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.csv")
     target_fs = target.getFileSystem(conf)
     jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], target_fs, target, False, True, conf)
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-        f"{folder}/{name}.csv"
-    ).count()
+    return int(written.get["rows"])
 
 
 # Column types of each extract, as written.
