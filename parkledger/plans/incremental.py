@@ -13,23 +13,19 @@ from parkledger.session import new_folder
 from parkledger.sources.tables import ticket_arrivals
 
 
-def _raw_with_first_batch(spark: SparkSession, source_dir: str) -> str:
-    """A private raw table: the loaded raw rows plus delta batch 1, cleaned alike."""
+def _raw_with_first_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded raw rows plus delta batch 1 cleaned alike, read side by side (nothing copied)."""
     shared = shared_warehouse(spark, source_dir)
     shared.raw()
-    raw_path = fresh_warehouse(spark, source_dir).path("raw_tickets")
-    RT.copy_raw_table(spark, shared.path("raw_tickets"), raw_path)
     first = ticket_arrivals(spark, source_dir).filter(F.col("batch_id") == 1)
-    FT.write_raw_partitions(FT.cleaned_arrivals(first), raw_path, mode="append")
-    return raw_path
+    return RT.read_raw_table(spark, shared.path("raw_tickets")).unionByName(FT.cleaned_arrivals(first))
 
 
 def incremental_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched rows an incremental run reprocesses: dated on or after the fact's latest date."""
     fact = shared_warehouse(spark, source_dir).fact()
     since = FT.high_water(fact)
-    raw = RT.read_raw_table(spark, _raw_with_first_batch(spark, source_dir))
-    return FT.enriched_since(raw, since)
+    return FT.enriched_since(_raw_with_first_batch(spark, source_dir), since)
 
 
 def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,8 +34,8 @@ def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     fact_path = fresh_warehouse(spark, source_dir).path("fct_parking_tickets")
     FT.copy_fact_table(spark, shared.path("fct_parking_tickets"), fact_path)
     since = FT.high_water(FT.read_fact_table(spark, fact_path))
-    raw = RT.read_raw_table(spark, _raw_with_first_batch(spark, source_dir))
-    FT.upsert_batch(spark, fact_path, FT.keyed_batch(raw, since), new_folder(spark, "upsert"))
+    batch = FT.keyed_batch(_raw_with_first_batch(spark, source_dir), since)
+    FT.upsert_batch(spark, fact_path, batch, new_folder(spark, "upsert"))
     return FT.read_fact_table(spark, fact_path)
 
 

@@ -54,10 +54,7 @@ def source_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source lines dropped before staging, with the reason, written beside the raw table."""
     wh = shared_warehouse(spark, source_dir)
-    path = wh.path("rejected_rows")
-    if "rejected_rows" not in wh._built:
-        RT.write_rejected_rows(ticket_rows(spark, source_dir), path)
-        wh._built.add("rejected_rows")
+    path = wh.materialize("rejected_rows", lambda p: RT.write_rejected_rows(ticket_rows(spark, source_dir), p))
     return spark.read.parquet(path)
 
 

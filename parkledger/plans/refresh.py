@@ -133,8 +133,7 @@ def extract_identities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rebuild_marts_in(wh: Warehouse) -> list[tuple[str, int]]:
     """Overwrite the four mart tables from current staging rows and fact; count their rows."""
-    for name in ("code_variants", "dim_infraction_codes", "dim_locations", "rpt_top_streets", "rpt_tickets_monthly"):
-        wh._built.discard(name)
+    wh.forget("code_variants", "dim_infraction_codes", "dim_locations", "rpt_top_streets", "rpt_tickets_monthly")
     tables = {
         "dim_infraction_codes": wh.dim_infraction_codes(),
         "dim_locations": wh.dim_locations(),

@@ -68,15 +68,35 @@ class Warehouse:
             self._built.add("fact")
         return read_fact(self.spark, self.path("fct_parking_tickets"))
 
+    # ----- generic materialisation ---------------------------------------
+    def is_built(self, name: str) -> bool:
+        return name in self._built
+
+    def mark_built(self, name: str) -> None:
+        self._built.add(name)
+
+    def forget(self, *names: str) -> None:
+        """Rebuild these tables on their next use."""
+        for name in names:
+            self._built.discard(name)
+
+    def materialize(self, name: str, write) -> str:
+        """Run `write(path)` once for table `name`; return the table's path."""
+        path = self.path(name)
+        if name not in self._built:
+            write(path)
+            self._built.add(name)
+        return path
+
     # ----- marts --------------------------------------------------------
     def _mart(self, name: str, build, order_by: list[str] | None = None, partition_by=None) -> DataFrame:
-        if name not in self._built:
+        def write(path: str) -> None:
             df = build()
             if order_by:
                 df = df.orderBy(*order_by)
-            write_table(df, self.path(name), partition_by=partition_by)
-            self._built.add(name)
-        return self.spark.read.parquet(self.path(name))
+            write_table(df, path, partition_by=partition_by)
+
+        return self.spark.read.parquet(self.materialize(name, write))
 
     def code_variants(self) -> DataFrame:
         return self._mart("code_variants", lambda: D.code_variants_with_dates(self.staged()))
