@@ -60,18 +60,26 @@ def upsert_batch(spark: SparkSession, fact_path: str, batch: DataFrame, stage_di
     batch rows) is staged next; then those partitions are swapped in. Returns
     the touched years.
     """
+    return _upsert(spark, fact_path, batch, stage_dir)[0]
+
+
+def _upsert(spark: SparkSession, fact_path: str, batch: DataFrame, stage_dir: str) -> tuple[list[int], dt.date | None]:
+    """upsert_batch, also returning the batch's latest date (one aggregate gives both)."""
     batch_path = f"{stage_dir}/batch"
     write_fact_partitions(batch, batch_path)
     staged_batch = read_fact_table(spark, batch_path)
-    touched = sorted(r[0] for r in staged_batch.select(FACT_PARTITION).distinct().collect())
+    summary = staged_batch.agg(
+        F.collect_set(FACT_PARTITION).alias("years"), F.max("infraction_date").alias("newest")
+    ).first()
+    touched = sorted(summary["years"])
     if not touched:
-        return []
+        return [], None
     current = read_fact_table(spark, fact_path).filter(F.col(FACT_PARTITION).isin(touched))
     merged_path = f"{stage_dir}/partitions"
     write_fact_partitions(upsert_by_ticket_id(current, staged_batch), merged_path)
     replacement = read_fact_table(spark, merged_path)
     write_fact_partitions(replacement, fact_path, mode="overwrite", overwrite="dynamic")
-    return touched
+    return touched, summary["newest"]
 
 
 def copy_fact_table(spark: SparkSession, source_path: str, target_path: str) -> None:
@@ -108,11 +116,10 @@ def apply_batches(
         write_raw_partitions(delivered, raw_path, mode="append")
         raw = read_raw_table(spark, raw_path)
         batch = keyed_batch(raw, since)
-        touched = upsert_batch(spark, fact_path, batch, f"{work_dir}/batch-{k}")
+        touched, newest = _upsert(spark, fact_path, batch, f"{work_dir}/batch-{k}")
         log.append((k, since, touched))
-        if touched:
-            newest = high_water(read_fact_table(spark, f"{work_dir}/batch-{k}/batch"))
-            since = newest if since is None or (newest is not None and newest > since) else since
+        if newest is not None and (since is None or newest > since):
+            since = newest
     return log
 
 
