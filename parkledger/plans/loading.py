@@ -84,7 +84,7 @@ def refresh_slice(
     return lines.filter(resource_year(F.col("resource_name")).isin(chosen))
 
 
-def _private_raw(spark: SparkSession, source_dir: str) -> str:
+def private_raw_copy(spark: SparkSession, source_dir: str) -> str:
     """A private copy of the loaded raw table, for jobs that change it."""
     shared = shared_warehouse(spark, source_dir)
     shared.raw()
@@ -96,7 +96,7 @@ def _private_raw(spark: SparkSession, source_dir: str) -> str:
 def reload_years(spark: SparkSession, source_dir: str, years: list[int] | None = None) -> DataFrame:
     """The raw table after reloading the given years (default 2019 and 2023) from the source."""
     years = [2019, 2023] if years is None else years
-    table = _private_raw(spark, source_dir)
+    table = private_raw_copy(spark, source_dir)
     RT.reload_years(spark, table, ticket_rows(spark, source_dir), years, new_folder(spark, "reload"))
     return RT.read_raw_table(spark, table).select(*RAW_COLUMNS)
 
@@ -109,7 +109,7 @@ def default_refresh_load(
     today: dt.date | None = None,
 ) -> DataFrame:
     """Per chosen year: 'ok', 'skipped' or 'error', and the rows written."""
-    table = _private_raw(spark, source_dir)
+    table = private_raw_copy(spark, source_dir)
     report = RT.default_refresh_load(
         spark,
         table,
