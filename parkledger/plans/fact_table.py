@@ -66,7 +66,7 @@ def upsert_batch(spark: SparkSession, fact_path: str, batch: DataFrame, stage_di
 def _upsert(spark: SparkSession, fact_path: str, batch: DataFrame, stage_dir: str) -> tuple[list[int], dt.date | None]:
     """upsert_batch, also returning the batch's latest date (one aggregate gives both)."""
     batch_path = f"{stage_dir}/batch"
-    write_fact_partitions(batch, batch_path)
+    write_fact_partitions(batch, batch_path, ranged=False)
     staged_batch = read_fact_table(spark, batch_path)
     summary = staged_batch.agg(
         F.collect_set(FACT_PARTITION).alias("years"), F.max("infraction_date").alias("newest")

@@ -60,8 +60,20 @@ def write_raw_partitions(df: DataFrame, path: str, mode: str, overwrite: str = "
     )
 
 
-def write_fact_partitions(df: DataFrame, path: str, mode: str = "overwrite", overwrite: str = "static") -> None:
-    """Write fact rows partitioned by infraction_year, sorted by date and id."""
+def write_fact_partitions(
+    df: DataFrame, path: str, mode: str = "overwrite", overwrite: str = "static", ranged: bool = True
+) -> None:
+    """Write fact rows partitioned by infraction_year, sorted by date and id.
+
+    Rows are range-partitioned on (date, ticket_id) first, so each write task
+    holds a contiguous date range and writes one or two year folders instead
+    of one file per year per task, and Parquet row groups cover narrow date
+    ranges that later date filters can skip. The ticket_id component spreads
+    even a single very busy day over many tasks. Small staged batches skip
+    the range step (`ranged=False`).
+    """
+    if ranged:
+        df = df.repartitionByRange("infraction_date", "ticket_id")
     (
         df.sortWithinPartitions(FACT_PARTITION, "infraction_date", "ticket_id")
         .write.mode(mode)
