@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from parkledger.operators.reference_sql import statements
@@ -43,3 +44,33 @@ def test_job_matches_reference_sql(spark, source, name):
     expected = con.execute(statements()[name]).fetchdf()
     got = JOBS[name](spark, folder).toPandas()
     assert_same_rows(got, expected, name)
+
+
+def test_raw_table_matches_reference_sql(spark, source):
+    folder, con = source
+    expected = con.execute(f"SELECT * EXCLUDE (source_file, resource_name) FROM ({_raw_only()})").fetchdf()
+    got = P.raw_ticket_table(spark, folder).drop("loaded_at").toPandas()
+    assert_same_rows(got, expected, "load_raw_tickets")
+
+
+def _raw_only() -> str:
+    from parkledger.operators.raw import RAW_TICKETS_SQL
+
+    return RAW_TICKETS_SQL
+
+
+def test_rejected_rows_match_reference_sql(spark, source):
+    from parkledger.operators.raw import RAW_TICKETS_SQL
+    from parkledger.plans import loading as L
+
+    folder, con = source
+    expected = con.execute(
+        f"""
+        WITH typed AS (SELECT * FROM ({RAW_TICKETS_SQL.replace('WHERE date_of_infraction IS NOT NULL', '')}))
+        SELECT count(*) FILTER (WHERE date_of_infraction IS NULL) AS bad_date,
+               count(*) FILTER (WHERE date_of_infraction IS NOT NULL AND tag_number_masked IS NULL) AS no_tag
+        FROM typed
+        """
+    ).fetchone()
+    got = {r["reason"]: r["n"] for r in L.rejected_rows(spark, folder).groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert (got.get("bad_date", 0), got.get("no_tag", 0)) == expected
