@@ -78,7 +78,8 @@ def _upsert(spark: SparkSession, fact_path: str, batch: DataFrame, stage_dir: st
     merged_path = f"{stage_dir}/partitions"
     write_fact_partitions(upsert_by_ticket_id(current, staged_batch), merged_path)
     replacement = read_fact_table(spark, merged_path)
-    write_fact_partitions(replacement, fact_path, mode="overwrite", overwrite="dynamic")
+    # The staged content is already laid out by date range; the swap copies it as it is.
+    write_fact_partitions(replacement, fact_path, mode="overwrite", overwrite="dynamic", ranged=False)
     return touched, summary["newest"]
 
 

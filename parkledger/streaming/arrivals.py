@@ -142,7 +142,10 @@ def merge_into_fact(
     content_path = f"{stage_dir}/partitions"
     write_fact_partitions(merged, content_path)
     notify(epoch, "staged")
-    write_fact_partitions(read_fact_table(spark, content_path), fact_path, mode="overwrite", overwrite="dynamic")
+    # The staged content is already laid out by date range; the swap copies it as it is.
+    write_fact_partitions(
+        read_fact_table(spark, content_path), fact_path, mode="overwrite", overwrite="dynamic", ranged=False
+    )
     return touched
 
 
