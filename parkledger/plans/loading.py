@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkledger.functions.naming import resource_year
-from parkledger.operators.raw import rejected_rows as rejected_lines
 from parkledger.operators.raw import stray_rows as stray_groups
 from parkledger.plans import raw_table as RT
 from parkledger.plans.warehouse import fresh_warehouse, shared_warehouse
