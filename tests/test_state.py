@@ -18,6 +18,7 @@ from parkledger.plans.storage import write_fact_partitions
 from parkledger.schemas import SOURCE_ROW_SCHEMA
 
 
+# Ticket lines in these tests are invented for them.
 def _line(resource_year, tag, date, code="5", fine="30", time="930", loc2="1 KING ST"):
     return (f"f{resource_year}.csv", f"parking-tickets-{resource_year}", tag, date, code, "PARK", fine, time, "NR", loc2, None, "ON")
 
