@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +126,8 @@ def merge_into_fact(
     """Merge staged rows into the fact by ticket key; rewrite only the touched years.
 
     The staged rows are written first, then the touched years' new content
-    (each key's survivor among old and new rows), then those partitions are
+    (rows of keys the batch does not carry pass through; for the keys it
+    does, the survivor among old and new rows), then those partitions are
     swapped in. Repeating the merge with the same rows gives the same fact.
     """
     notify = on_batch or (lambda e, step: None)
@@ -138,7 +140,13 @@ def merge_into_fact(
     if not touched:
         return []
     current = read_fact_table(spark, fact_path).filter(F.col(FACT_PARTITION).isin(touched))
-    merged = build_fact(current.select(*STAGED_COLUMNS).unionByName(rows.select(*STAGED_COLUMNS)))
+    keys = rows.select(*TICKET_KEY).distinct()
+    same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[k]) for k in TICKET_KEY])
+    # Only keys the batch carries are decided again; every other row passes through.
+    untouched = current.join(keys, same_key, "left_anti")
+    contested = current.join(keys, same_key, "left_semi").select(*STAGED_COLUMNS)
+    decided = build_fact(contested.unionByName(rows.select(*STAGED_COLUMNS)))
+    merged = untouched.select(*decided.columns).unionByName(decided)
     content_path = f"{stage_dir}/partitions"
     write_fact_partitions(merged, content_path)
     notify(epoch, "staged")
