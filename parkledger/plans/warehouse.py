@@ -12,6 +12,7 @@ application a source folder is materialised once and shared.
 
 from __future__ import annotations
 
+import logging
 import os
 import threading
 
@@ -28,6 +29,7 @@ from parkledger.schemas import FACT_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS
 from parkledger.session import apply_runtime_conf, new_folder
 from parkledger.sources.tables import ticket_rows
 
+LOG = logging.getLogger(__name__)
 _LOCK = threading.RLock()
 _SHARED: dict[tuple[str, str], "Warehouse"] = {}
 
@@ -136,7 +138,10 @@ def load_raw_table(lines: DataFrame, path: str, mode: str = "overwrite") -> dict
         F.count_if(F.col("date_of_infraction").isNull()).alias("dropped_undated"),
     )
     write_raw_partitions(raw_rows(dated_rows(typed)), path, mode=mode)
-    return dict(obs.get)
+    report = dict(obs.get)
+    if report.get("dropped_undated"):
+        LOG.warning("raw load dropped %d of %d lines with an unparseable date", report["dropped_undated"], report["lines"])
+    return report
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
