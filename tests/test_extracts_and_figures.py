@@ -105,3 +105,10 @@ def test_search_ignores_case(spark, folder):
     upper = {tuple(r) for r in P.violation_search(spark, folder, "PARK").collect()}
     assert lower == upper and lower
     assert P.violation_search(spark, folder, "").count() == P.violations(spark, folder).count()
+
+
+def test_read_extracts_short_names(spark, folder):
+    rows = {r["dataset"]: r for r in RF.read_extracts(spark, folder).collect()}
+    assert set(rows) == set(X.DASHBOARD_NAMES.values())
+    assert rows["kpi"]["fields"] == "total_tickets,total_revenue,avg_fine,violation_types"
+    assert rows["violations"]["rows"] == P.violations(spark, folder).count()

@@ -167,3 +167,14 @@ def test_years_headers_and_names(spark, landed_dir):
     assert statuses[_file_id("landing/k/x.csv")] == "ignored"
     assert statuses[_file_id("landing/j/x.csv")] == "ignored"
     assert statuses[_file_id("landing/i/nodate.csv")] == "no_date"
+
+
+def test_summary_agrees_with_ingest_on_real_files(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    summary = G.load_summary(spark, folder).collect()
+    raw = G.ingest_landed_files(spark, folder).count()
+    assert sum(r["rows_written"] for r in summary) == raw
+    manifest = G.landed_file_manifest(spark, folder).collect()
+    ok_years = {r["year"] for r in summary if r["status"] == "ok"}
+    lines = sum(r["data_lines"] for r in manifest if r["source_year"] in ok_years)
+    assert lines == sum(r["rows_written"] + r["dropped_undated"] for r in summary if r["status"] == "ok")
