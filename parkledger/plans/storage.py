@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parkledger.schemas import FACT_PARTITION, RAW_PARTITION
 
+# Upper bound on rows per written file, so a task holding a long date range
+# still writes files of a few hundred megabytes at most.
+MAX_ROWS_PER_FILE = 5_000_000
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,6 +58,7 @@ def write_raw_partitions(df: DataFrame, path: str, mode: str, overwrite: str = "
     (
         df.sortWithinPartitions(RAW_PARTITION, "date_of_infraction")
         .write.mode(mode)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .option("partitionOverwriteMode", overwrite)
         .partitionBy(RAW_PARTITION)
         .parquet(path)
@@ -77,6 +82,7 @@ def write_fact_partitions(
     (
         df.sortWithinPartitions(FACT_PARTITION, "infraction_date", "ticket_id")
         .write.mode(mode)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .option("partitionOverwriteMode", overwrite)
         .partitionBy(FACT_PARTITION)
         .parquet(path)
