@@ -77,7 +77,8 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Word
     place[starts[0] :] = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     weights = _PLACE_CODES[place & (len(_PLACE_CODES) - 1)]
     if lengths.max() > len(_PLACE_CODES):
-        weights = mix(weights + (place >> 12).astype(np.uint64)) | np.uint64(1)
+        far = place >= len(_PLACE_CODES)
+        weights[far] = mix(weights[far] + place[far].astype(np.uint64)) | np.uint64(1)
     codes = mix(np.add.reduceat(_BYTE_CODES[data] * weights, starts) + lengths.astype(np.uint64))
     return Words(starts, starts + lengths, codes, np.searchsorted(starts, offsets))
 
