@@ -97,12 +97,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: i
     classes = all_.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("one"))
     classes = stored(classes.select(*same, "one.*"), "classes")
 
-    first, second = F.slice("signature", 1, side * TUPLE), F.slice("signature", side * TUPLE + 1, side * TUPLE)
+    def tuple_at(place):
+        return F.slice("signature", place * TUPLE + 1, F.lit(TUPLE))
 
-    def tuples(values, number):
-        return F.xxhash64(*[F.element_at(values, TUPLE * number + i + 1) for i in range(TUPLE)])
-
-    keys = F.array(*[F.xxhash64(F.lit(i * side + j), tuples(first, i), tuples(second, j)) for i in range(side) for j in range(side)])
+    number = F.sequence(F.lit(0), F.lit(side - 1))
+    keys = F.flatten(F.transform(number, lambda i: F.transform(number, lambda j: F.xxhash64(i, j, tuple_at(i), tuple_at(j + side)))))
     tables = classes.select("doc_id", F.explode(keys).alias("key"))
     shared = tables.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("head")).filter("members > 1").select("key", "head")
     members = stored(tables.join(shared, "key"), "table-members")
