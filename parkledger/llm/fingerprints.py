@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import ship_package_code
+from parkledger.llm.runtime import prepare_workers
 from parkledger.llm.text_arrays import mix
 
 SHINGLE_BYTES = 8
@@ -97,7 +97,7 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     null doc_id sorts before all others; rows with equal ids follow each other
     by text.
     """
-    ship_package_code()
+    prepare_workers()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import ship_package_code
+from parkledger.llm.runtime import prepare_workers
 from parkledger.llm.text_arrays import slices
 
 WINDOW = 128
@@ -141,7 +141,7 @@ def predictor(spark: SparkSession, network: Network | None) -> Column:
     A null text, or one without a letter, is "und" with score 0. So is every
     text if there was nothing to learn from.
     """
-    ship_package_code()
+    prepare_workers()
     shared = spark.sparkContext.broadcast(network)
 
     @F.arrow_udf("struct<lang: string, score: double>")

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import ship_package_code
+from parkledger.llm.runtime import prepare_workers
 from parkledger.llm.text_arrays import mix, slices
 
 #: Bytes of a probe and of a gram, and edits allowed in a probe.
@@ -191,7 +191,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") ->
     null or short benchmark text (under 12 letters and digits) matches nothing.
     All columns and rows of `docs` stay; a column named like `column` is replaced.
     """
-    ship_package_code()
+    prepare_workers()
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null and item_id is not null")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]

@@ -7,8 +7,10 @@ tuples a side there are side^2 tables for the MinHash work of 2*side tuples.
 
 Rows with the same shingle set are one class, and only one of each class goes
 on, so copies in any number cost nothing further. In every table the members of
-a key are first compared with the key's smallest id alone. Only members that are
-still apart from others of their key after that are compared with all of them.
+a key are first compared with the key's smallest id alone, its head. Members
+still apart from their head after that are compared with all others under that
+head, block by block: a task gets two blocks of bounded size and gives back only
+the links it has confirmed.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkledger.llm.components import connected_components
-from parkledger.llm.runtime import ship_package_code, stored
+from parkledger.llm.runtime import prepare_workers, stored
 from parkledger.llm.text_arrays import mix, shingle_sets
 
 #: MinHash values of one tuple. A table key holds two tuples.
 TUPLE = 2
+#: Shingles in each of the two blocks that one task compares.
+BLOCK_SHINGLES = 1_000_000
 _BLOCK = 8192
 _SEEDS = np.random.default_rng(11).integers(0, 2**63, 64, dtype=np.uint64)
 
@@ -79,6 +83,43 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _links_in_blocks(under: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents under the same head, one of them apart from it, that are not in one component yet.
+
+    `under` has head, doc_id, component, apart and shingles. Heads with more
+    shingles than a block are dealt over several tasks by document.
+    """
+    sizes = F.size("shingles")
+    heads = under.groupBy("head").agg(
+        F.count("*").alias("members"),
+        F.ceil(F.sum(F.when(F.col("apart"), sizes).otherwise(0)) / BLOCK_SHINGLES).cast("int").alias("rows"),
+        F.ceil(F.sum(sizes) / BLOCK_SHINGLES).cast("int").alias("columns"),
+    )
+    dealt = under.join(heads.filter("members > 1 and rows > 0"), "head")
+    row, column = F.pmod(F.xxhash64("doc_id"), "rows").cast("int"), F.pmod(F.xxhash64("doc_id"), "columns").cast("int")
+    rows = dealt.filter("apart").select("*", F.lit(True).alias("first"), row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    columns = dealt.select("*", F.lit(False).alias("first"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, components, first = (block[c].to_numpy() for c in ("doc_id", "component", "first"))
+        lists = block["shingles"].combine_chunks()
+        codes, sizes_ = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        starts = np.cumsum(sizes_) - sizes_
+        known, places = np.unique(codes, return_inverse=True)
+        mark, found = np.zeros(len(known), np.int64), []
+        for i in np.flatnonzero(first):
+            own = places[starts[i] : starts[i] + sizes_[i]]
+            mark[own] = 1
+            common = np.add.reduceat(mark[places], starts)
+            mark[own] = 0
+            alike = 100 * common >= percent * (sizes_[i] + sizes_ - common)
+            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in np.flatnonzero(alike & ~first & (components != components[i]))]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    parts = rows.unionByName(columns).select("head", "row", "column", "doc_id", "component", "first", "shingles")
+    return parts.groupBy("head", "row", "column").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: int = 8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least `percent` of 100.
 
@@ -91,7 +132,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: i
     included) and kept (doc_id = component_id). A null doc_id forms no links
     and has a null component_id; rows with equal ids and texts stay rows.
     """
-    ship_package_code()
+    prepare_workers()
     all_ = stored(sketches(docs, words, side), "sketches")
     same = ["n_shingles", "code", "check"]
     classes = all_.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("one"))
@@ -104,8 +145,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: i
     keys = F.flatten(F.transform(number, lambda i: F.transform(number, lambda j: F.xxhash64(i, j, tuple_at(i), tuple_at(j + side)))))
     tables = classes.select("doc_id", F.explode(keys).alias("key"))
     shared = tables.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("head")).filter("members > 1").select("key", "head")
-    members = stored(tables.join(shared, "key"), "table-members")
-    pairs = stored(members.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+    members = tables.join(shared, "key").filter("doc_id <> head")
+    pairs = stored(members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
@@ -113,18 +154,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: i
     links = stored(_confirmed(pairs, sets, percent), "confirmed-links")
     groups = connected_components(links)
 
-    # Members that the head of their key did not bring together with the rest of the key.
-    known = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    known = known.withColumn("component", F.coalesce("component", "doc_id"))
+    component = groups.withColumnRenamed("node", "doc_id")
+    own = pairs.select(F.col("a").alias("head"), F.col("b").alias("doc_id")).join(component, "doc_id", "left")
     heads = groups.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
-    known = known.join(heads, "head", "left").withColumn("apart", F.col("component") != F.coalesce("head_component", "head"))
-    known = stored(known.join(classes.select("doc_id", "signature", "n_shingles"), "doc_id").select("key", "doc_id", "component", "apart", "signature", "n_shingles"), "apart-members")
-    apart = known.filter("apart").select("key", *[F.col(c).alias(f"{c}_") for c in ("doc_id", "component", "signature", "n_shingles")])
-    agree = F.size(F.filter(F.zip_with("signature", "signature_", lambda x, y: x == y), lambda x: x))
-    sized = 100 * F.least("n_shingles", "n_shingles_") >= percent * F.greatest("n_shingles", "n_shingles_")
-    more = known.join(apart, "key").filter((F.col("component") != F.col("component_")) & sized & (agree >= side * TUPLE * 2 * percent // 200))
-    more = more.select(F.least("doc_id", "doc_id_").alias("a"), F.greatest("doc_id", "doc_id_").alias("b")).distinct()
-    more = stored(_confirmed(more.join(pairs, ["a", "b"], "left_anti"), sets, percent), "confirmed-links")
+    own = own.join(heads, "head", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    under = own.withColumn("apart", F.col("component") != F.coalesce("head_component", "head")).drop("head_component")
+    several = under.groupBy("head").agg(F.count("*").alias("members"), F.max("apart").alias("some")).filter("members > 1 and some").select("head")
+    more = stored(_links_in_blocks(under.join(several, "head").join(sets, "doc_id"), percent), "confirmed-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

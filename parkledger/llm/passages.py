@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import ship_package_code, stored
+from parkledger.llm.runtime import prepare_workers, stored
 from parkledger.llm.text_arrays import joined, mix, slices, words_of
 
 #: Words of an anchor.
@@ -108,7 +108,7 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     kept, joined by one space). A null text has no words. doc_id must be unique
     and not null; rows that repeat an id share the removals found under it.
     """
-    ship_package_code()
+    prepare_workers()
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]

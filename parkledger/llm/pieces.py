@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import ship_package_code
+from parkledger.llm.runtime import prepare_workers
 from parkledger.llm.text_arrays import mix
 
 MARK = "▁"
 #: Stands for a space mark that the text itself holds; no text can hold this code point.
 OWN_MARK = "\ud800"
 #: Chunks remembered by one task; beyond it the memory is emptied and refilled.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PieceModel:
@@ -192,7 +192,7 @@ def piece_codec(
     of the fixed vocabulary). A null text gives null ids and back; an empty one
     gives an empty array. A null key counts as a key of its own.
     """
-    ship_package_code()
+    prepare_workers()
     with open(model_path or default_model(), "rb") as file:
         model = spark.sparkContext.broadcast(file.read())
 

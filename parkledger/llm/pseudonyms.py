@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import ship_package_code
+from parkledger.llm.runtime import prepare_workers
 
 ROUNDS = 8
 #: Session setting that holds the key in hex.
@@ -196,7 +196,7 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 def pseudonymiser(key: bytes, back: bool = False) -> Callable[[Column], Column]:
     """A column function: text -> struct<text, replaced int>. A null text stays null, with 0 replaced."""
-    ship_package_code()
+    prepare_workers()
 
     @F.arrow_udf("struct<text: string, replaced: int>")
     def replace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
