@@ -26,11 +26,6 @@ def resource_year_py(name: str | None) -> int | None:
     return int(m.group(1)) if m else None
 
 
-def is_zip(fmt: Column, path: Column) -> Column:
-    """A landed file is an archive when its format or path ends in 'zip'."""
-    return F.lower(F.coalesce(fmt, F.lit(""))).endswith("zip") | F.lower(path).endswith("zip")
-
-
 def is_tabular_member_py(name: str) -> bool:
     """Archive members read by ingest: .csv, .txt or '.' plus digits, outside __MACOSX."""
     parts = name.replace("\\", "/").split("/")

@@ -90,9 +90,12 @@ def violation_share(violations_with_code: DataFrame, kpi: DataFrame) -> DataFram
 
 
 def modal_fine_flag(fines: DataFrame) -> DataFrame:
-    """Flag every fine amount whose ticket count equals the largest count."""
-    top = _scalar(fines.agg(F.max("ticket_count").alias("m")), "m")
-    return fines.select("set_fine_amount", "ticket_count", (F.col("ticket_count") == F.lit(top)).alias("is_modal"))
+    """Flag every fine amount whose ticket count equals the largest count.
+
+    The window runs over one row per fine amount, after the counting.
+    """
+    top = F.max("ticket_count").over(Window.partitionBy(F.lit(0)))
+    return fines.select("set_fine_amount", "ticket_count", (F.col("ticket_count") == top).alias("is_modal"))
 
 
 def heatmap_grid(heatmap: DataFrame) -> DataFrame:

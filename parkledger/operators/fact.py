@@ -49,11 +49,6 @@ def build_fact(staged: DataFrame) -> DataFrame:
     return key_tickets(enrich_tickets(survivors))
 
 
-def latest_date(fact: DataFrame):
-    """One-row frame with the fact's largest infraction_date (NULL when empty)."""
-    return fact.agg(F.max("infraction_date").alias("high_water"))
-
-
 def incremental_slice(enriched: DataFrame, high_water) -> DataFrame:
     """Enriched rows dated on or after the high-water date; all rows when it is None.
 
@@ -73,12 +68,6 @@ def upsert_by_ticket_id(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS))
 
 
-def merge_survivors(fact_rows: DataFrame, staged_rows: DataFrame) -> DataFrame:
-    """Per ticket key, the survivor among existing fact rows and new staged rows."""
-    combined = fact_rows.select(*STAGED_COLUMNS).unionByName(staged_rows.select(*STAGED_COLUMNS))
-    return build_fact(combined)
-
-
 # ----- reference SQL (DuckDB) -------------------------------------------------------
 # Deduplication and keys over a relation named `enriched` (see ENRICHED_TICKETS_SQL).
 FACT_TICKETS_SQL = """

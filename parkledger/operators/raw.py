@@ -94,12 +94,6 @@ def stray_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def undated_count(lines: DataFrame) -> DataFrame:
-    """One row: how many source lines are dropped for an unparseable date."""
-    bad = C.parse_ticket_date(F.col("date_of_infraction")).isNull()
-    return lines.agg(F.count_if(bad).alias("dropped_undated"))
-
-
 # ----- reference SQL (DuckDB) -------------------------------------------------------
 # The same cleaning rules stated in DuckDB SQL over a `ticket_rows` view; tests
 # compare the Spark jobs with it.

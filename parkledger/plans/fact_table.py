@@ -14,17 +14,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parkledger.operators.fact import build_fact, incremental_slice, upsert_by_ticket_id
 from parkledger.operators.raw import clean_rows, raw_rows
 from parkledger.operators.staging import enrich_tickets, stage_tickets
-from parkledger.plans.raw_table import read_raw_table
+from parkledger.plans.raw_table import RAW_TABLE_SCHEMA, read_raw_table
 from parkledger.plans.storage import write_fact_partitions, write_raw_partitions
 from parkledger.schemas import FACT_COLUMNS, FACT_PARTITION, RAW_PARTITION
 
 
+def fact_schema(spark: SparkSession) -> T.StructType:
+    """The fact table's fixed schema, so that a table without rows can be read too."""
+    return build_fact(stage_tickets(spark.createDataFrame([], RAW_TABLE_SCHEMA))).schema
+
+
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(fact_schema(spark)).parquet(path).select(*FACT_COLUMNS)
 
 
 def high_water(fact: DataFrame) -> dt.date | None:

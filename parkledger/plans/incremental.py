@@ -31,6 +31,7 @@ def incremental_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after one delete-and-insert of the keyed incremental slice (batch 1)."""
     shared = shared_warehouse(spark, source_dir)
+    shared.fact()
     fact_path = fresh_warehouse(spark, source_dir).path("fct_parking_tickets")
     FT.copy_fact_table(spark, shared.path("fct_parking_tickets"), fact_path)
     since = FT.high_water(FT.read_fact_table(spark, fact_path))

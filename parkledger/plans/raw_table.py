@@ -1,6 +1,8 @@
 """The raw ticket table as a stateful, year-partitioned Parquet table.
 
 Jobs here change the table: a full load, the reload of chosen years, and the
+LOG = logging.getLogger(__name__)
+
 default refresh that decides which years to reload. Reloads are restartable:
 every year goes through a staged batch, a staged copy of every partition it
 will replace, a partition swap, and a commit marker. A restart with the same
@@ -12,6 +14,7 @@ visible.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +72,18 @@ def year_batch(lines: DataFrame, year: int) -> DataFrame:
     return raw_rows(clean_rows(lines.filter(resource_year(F.col("resource_name")) == F.lit(year))))
 
 
+def clear_year(spark: SparkSession, table_path: str, year: int) -> None:
+    """Overwrite a year's partition, if there is one, with no rows.
+
+    A swap only replaces the partitions that its new rows have, so a batch
+    without rows of its own year would leave the year's old rows.
+    """
+    partition = f"{table_path}/{RAW_PARTITION}={year}"
+    if path_exists(spark, partition):
+        empty = spark.createDataFrame([], RAW_TABLE_SCHEMA).drop(RAW_PARTITION)
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
+
+
 def reload_years(
     spark: SparkSession,
     table_path: str,
@@ -112,6 +127,8 @@ def reload_years(
                 content = batch.unionByName(kept) if stray_years else batch
                 write_raw_partitions(content, prepared, mode="overwrite")
             notify(year, "prepared")
+            if all(r[RAW_PARTITION] != year for r in summary):
+                clear_year(spark, table_path, year)
             replacement = spark.read.schema(RAW_TABLE_SCHEMA).parquet(prepared)
             write_raw_partitions(replacement, table_path, mode="overwrite", overwrite="dynamic")
             notify(year, "swapped")
@@ -181,6 +198,7 @@ def default_refresh_load(
             rows = reload_years(spark, table_path, lines, [year], run_dir)[year]
             report.append((year, "ok" if rows > 0 else "skipped", rows))
         except Exception:
+            LOG.exception("loading year %d failed", year)
             report.append((year, "error", 0))
     if raise_on_error and any(status == "error" for _, status, _ in report):
         raise RefreshFailed(report)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parkledger.schemas import FACT_PARTITION, RAW_PARTITION
@@ -23,17 +25,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file whose presence records that a step committed."""
+    """Create a small file whose presence records that a step committed.
+
+    It is written under another name and renamed, so it is there whole or not
+    at all. A marker that is there already stays.
+    """
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.draft")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, p) and not fs.exists(p):
+        raise OSError(f"cannot write {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.text(path, wholetext=True).first()[0]
+    row = spark.read.text(path, wholetext=True).first()
+    return row[0] if row else ""
 
 
 def spread(df: DataFrame) -> DataFrame:

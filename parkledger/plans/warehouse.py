@@ -24,8 +24,10 @@ from parkledger.operators.fact import build_fact
 from parkledger.operators.raw import dated_rows, raw_rows, typed_rows
 from parkledger.operators.rollup import monthly_rollup
 from parkledger.operators.staging import enrich_tickets, stage_tickets
+from parkledger.plans.fact_table import read_fact_table
+from parkledger.plans.raw_table import RAW_TABLE_SCHEMA
 from parkledger.plans.storage import spread, write_fact_partitions, write_raw_partitions, write_table
-from parkledger.schemas import FACT_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS
+from parkledger.schemas import MONTHLY_COLUMNS, RAW_COLUMNS
 from parkledger.session import apply_runtime_conf, new_folder
 from parkledger.sources.tables import ticket_rows
 
@@ -68,7 +70,7 @@ class Warehouse:
         if "fact" not in self._built:
             write_fact_partitions(build_fact(self.staged()), self.path("fct_parking_tickets"))
             self._built.add("fact")
-        return read_fact(self.spark, self.path("fct_parking_tickets"))
+        return read_fact_table(self.spark, self.path("fct_parking_tickets"))
 
     # ----- generic materialisation ---------------------------------------
     def is_built(self, name: str) -> bool:
@@ -146,11 +148,7 @@ def load_raw_table(lines: DataFrame, path: str, mode: str = "overwrite") -> dict
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw table with its columns in order, plus the partition column `year`."""
-    return spark.read.parquet(path).select(*RAW_COLUMNS, "year")
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(path).select(*RAW_COLUMNS, "year")
 
 
 def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

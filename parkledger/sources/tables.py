@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkledger.schemas import SOURCE_FIELDS
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,22 +21,9 @@ def ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "ticket_arrivals")
 
 
-def arrival_source_fields(arrivals: DataFrame) -> DataFrame:
-    """The ten source fields of arrivals, shaped like ticket_rows lines."""
-    return arrivals.select("source_file", *SOURCE_FIELDS)
-
-
 def landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "landed_files")
 
 
 def portal_resources(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "portal_resources")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table folder exists at `path`."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from parkledger.operators.fact import build_fact
 from parkledger.plans.fact_table import high_water, read_fact_table, staged_arrivals
-from parkledger.plans.storage import read_marker, write_fact_partitions, write_marker
+from parkledger.plans.storage import path_exists, read_marker, write_fact_partitions, write_marker
 from parkledger.schemas import FACT_PARTITION, MONEY_SUM_TYPE, SOURCE_FIELDS, STAGED_COLUMNS, TICKET_KEY
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -58,6 +58,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+#: Marks a stream that began on a fact without rows.
+NO_DATE = "none"
+
+
 def _epoch_path(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch}"
 
@@ -88,9 +92,9 @@ class ArrivalFactStream:
         marker = f"{self.state_dir}/high_water"
         pinned = read_marker(self.spark, marker)
         if pinned is not None:
-            return dt.date.fromisoformat(pinned) if pinned else None
+            return None if pinned == NO_DATE else dt.date.fromisoformat(pinned)
         d0 = high_water(read_fact_table(self.spark, self.fact_path))
-        write_marker(self.spark, marker, d0.isoformat() if d0 else "")
+        write_marker(self.spark, marker, d0.isoformat() if d0 else NO_DATE)
         return d0
 
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -109,10 +113,10 @@ class ArrivalFactStream:
 
     def late_arrivals(self) -> DataFrame:
         cols = ["arrival_id", "batch_id", "arrived_at", *STAGED_COLUMNS]
-        try:
-            return self.spark.read.parquet(self.late_path).select(*cols)
-        except Exception:
-            return staged_arrivals(self.spark.createDataFrame([], ARRIVAL_SCHEMA)).select(*cols)
+        none = staged_arrivals(self.spark.createDataFrame([], ARRIVAL_SCHEMA)).select(*cols)
+        if not path_exists(self.spark, self.late_path):
+            return none
+        return self.spark.read.schema(none.schema).parquet(self.late_path)
 
 
 def merge_into_fact(
@@ -128,14 +132,19 @@ def merge_into_fact(
     The staged rows are written first, then the touched years' new content
     (rows of keys the batch does not carry pass through; for the keys it
     does, the survivor among old and new rows), then those partitions are
-    swapped in. Repeating the merge with the same rows gives the same fact.
+    swapped in. A repeated merge finds its new content staged and only swaps it
+    in again: the fact may have lost the touched years to a swap that stopped.
     """
     notify = on_batch or (lambda e, step: None)
+    content_path = f"{stage_dir}/partitions"
+    if path_exists(spark, f"{content_path}/_SUCCESS"):
+        content = read_fact_table(spark, content_path)
+        write_fact_partitions(content, fact_path, mode="overwrite", overwrite="dynamic", ranged=False)
+        return sorted(r[0] for r in content.select(FACT_PARTITION).distinct().collect())
     rows_path = f"{stage_dir}/rows"
-    staged.select(*STAGED_COLUMNS).withColumn(FACT_PARTITION, F.year("infraction_date")).write.mode(
-        "overwrite"
-    ).partitionBy(FACT_PARTITION).parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    dated = staged.select(*STAGED_COLUMNS).withColumn(FACT_PARTITION, F.year("infraction_date"))
+    dated.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(rows_path)
+    rows = spark.read.schema(dated.schema).parquet(rows_path)
     touched = sorted(r[0] for r in rows.select(FACT_PARTITION).distinct().collect())
     if not touched:
         return []
@@ -147,7 +156,6 @@ def merge_into_fact(
     contested = current.join(keys, same_key, "left_semi").select(*STAGED_COLUMNS)
     decided = build_fact(contested.unionByName(rows.select(*STAGED_COLUMNS)))
     merged = untouched.select(*decided.columns).unionByName(decided)
-    content_path = f"{stage_dir}/partitions"
     write_fact_partitions(merged, content_path)
     notify(epoch, "staged")
     # The staged content is already laid out by date range; the swap copies it as it is.
