@@ -4,6 +4,10 @@ A document's shingles are all its runs of eight UTF-8 bytes, so short texts
 have shingles too. Each of a fixed number of universal hash permutations maps
 them to 32-bit values and keeps the smallest; the share of permutations on
 which two documents agree estimates the Jaccard similarity of their shingles.
+
+To find like documents, signatures are cut into bands. Documents that agree on
+a whole band are joined, and the Jaccard similarity of their full sets of word
+shingles confirms or refutes each link.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import prepare_workers
+from parkledger.llm.near_copies import groups_under_keys
+from parkledger.llm.runtime import prepare_workers, stored
 from parkledger.llm.text_arrays import mix
 
 SHINGLE_BYTES = 8
 PERMUTATIONS = 64
+#: Bands of a signature. Two documents at a similarity of 0.8 share none with a chance of about 0.0002.
+BANDS = 16
 _BLOCK = 4096
 _DRAWS = np.random.default_rng(7).integers(0, 2**32, (2, PERMUTATIONS, 1), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWS[0] | np.uint32(1), _DRAWS[1]
@@ -93,9 +100,9 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
 
     The next document is the one with the next larger doc_id; after the last
     comes the first. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next. A null text counts as empty; a
-    null doc_id sorts before all others; rows with equal ids follow each other
-    by text.
+    edited_fingerprint, near_edited, near_next and text_code (a 64-bit hash of
+    the text). A null text counts as empty; a null doc_id sorts before all
+    others; rows with equal ids follow each other by text.
     """
     prepare_workers()
 
@@ -104,24 +111,43 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for run, tail, doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                own = signature(text.encode())
+                raw = text.encode()
+                own, code = signature(raw), int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), signed=True)
                 if kept and kept[0] == run:
-                    _, previous_id, previous, previous_own = kept
+                    _, previous_id, previous, previous_own, previous_code = kept
                     changed = edited(previous, text)
                     data = changed.encode()
                     other = signature(data) if changed != previous else previous_own
                     sha = hashlib.sha256(data).hexdigest()
-                    rows.append((previous_id, len(previous), sha, written(previous_own), written(other), likeness(previous_own, other), likeness(previous_own, own)))
-                kept = None if tail else (run, doc_id, text, own)
+                    rows.append((previous_id, len(previous), sha, written(previous_own), written(other), likeness(previous_own, other), likeness(previous_own, own), previous_code))
+                kept = None if tail else (run, doc_id, text, own, code)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * len(types), types, strict=True)], names)
 
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "text_code"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
     runs = _sorted_runs(docs).repartition("run").sortWithinPartitions("run", "tail", F.col("doc_id").asc_nulls_first(), "text")
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, text_code long"
     return runs.mapInArrow(compare, schema)
 
 
+def with_like_documents(prints: DataFrame, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Add like_id to the fingerprints of `docs`: the smallest doc_id reachable over links between like documents, itself included.
+
+    Equal texts are linked, and so are texts that share a band and whose sets
+    of `words`-word shingles have a Jaccard similarity of at least `percent` of
+    100. Only one of all equal texts is compared with others. A row with a null
+    doc_id forms no links, and has the like_id of its equals, if any.
+    """
+    classes = stored(prints.filter("doc_id is not null").groupBy("text_code", "fingerprint").agg(F.min("doc_id").alias("doc_id")), "classes")
+    width = 4 * PERMUTATIONS // BANDS
+    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", i * width + 1, width)) for i in range(BANDS)]
+    groups = groups_under_keys(classes.select("doc_id", F.explode(F.array(*bands)).alias("key")), docs, words, percent)
+    ends = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    ends = ends.select("text_code", "fingerprint", F.coalesce("component", "doc_id").alias("like_id"))
+    return prints.join(ends, ["text_code", "fingerprint"], "left").select(*prints.columns, "like_id")
+
+
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprint every document and measure how the fingerprint follows an edit."""
-    return fingerprinted(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """Fingerprint every document, measure how the fingerprint follows an edit, and link like documents."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return with_like_documents(stored(fingerprinted(docs), "fingerprints"), docs)

@@ -120,6 +120,35 @@ def _links_in_blocks(under: DataFrame, percent: int) -> DataFrame:
     return parts.groupBy("head", "row", "column").applyInArrow(compare, "a long, b long").distinct()
 
 
+def groups_under_keys(tables: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Group documents that share a key and whose full shingle sets are alike enough: columns node, component.
+
+    `tables` has doc_id and key, one row for each table that a document stands
+    in. Texts without words are linked with nothing; documents without links
+    are left out.
+    """
+    shared = tables.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("head")).filter("members > 1").select("key", "head")
+    members = tables.join(shared, "key").filter("doc_id <> head")
+    pairs = stored(members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    sets = stored(_sets(texts, words).dropDuplicates(["doc_id"]), "shingle-sets")
+    links = stored(_confirmed(pairs, sets, percent), "confirmed-links")
+    groups = connected_components(links)
+
+    component = groups.withColumnRenamed("node", "doc_id")
+    own = pairs.select(F.col("a").alias("head"), F.col("b").alias("doc_id")).join(component, "doc_id", "left")
+    heads = groups.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
+    own = own.join(heads, "head", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    under = own.withColumn("apart", F.col("component") != F.coalesce("head_component", "head")).drop("head_component")
+    several = under.groupBy("head").agg(F.count("*").alias("members"), F.max("apart").alias("some")).filter("members > 1 and some").select("head")
+    more = stored(_links_in_blocks(under.join(several, "head").join(sets, "doc_id"), percent), "confirmed-links")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
+    return groups
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: int = 8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least `percent` of 100.
 
@@ -144,25 +173,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: i
     number = F.sequence(F.lit(0), F.lit(side - 1))
     keys = F.flatten(F.transform(number, lambda i: F.transform(number, lambda j: F.xxhash64(i, j, tuple_at(i), tuple_at(j + side)))))
     tables = classes.select("doc_id", F.explode(keys).alias("key"))
-    shared = tables.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("head")).filter("members > 1").select("key", "head")
-    members = tables.join(shared, "key").filter("doc_id <> head")
-    pairs = stored(members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = stored(_sets(texts, words).dropDuplicates(["doc_id"]), "shingle-sets")
-    links = stored(_confirmed(pairs, sets, percent), "confirmed-links")
-    groups = connected_components(links)
-
-    component = groups.withColumnRenamed("node", "doc_id")
-    own = pairs.select(F.col("a").alias("head"), F.col("b").alias("doc_id")).join(component, "doc_id", "left")
-    heads = groups.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
-    own = own.join(heads, "head", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    under = own.withColumn("apart", F.col("component") != F.coalesce("head_component", "head")).drop("head_component")
-    several = under.groupBy("head").agg(F.count("*").alias("members"), F.max("apart").alias("some")).filter("members > 1 and some").select("head")
-    more = stored(_links_in_blocks(under.join(several, "head").join(sets, "doc_id"), percent), "confirmed-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    groups = groups_under_keys(tables, docs, words, percent)
 
     ends = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("group"))
     found = all_.drop("signature").join(ends, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")))

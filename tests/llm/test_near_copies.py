@@ -6,6 +6,7 @@ import random
 import re
 
 from parkledger.llm.components import connected_components
+from parkledger.llm.fingerprints import fingerprinted, with_like_documents
 from parkledger.llm.near_copies import near_copy_groups, without_near_copies
 
 
@@ -56,6 +57,17 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert sorted(r.doc_id for r in left.collect()) == [r[0] for r in expected(rows, 5) if r[3]]
 
 
+def test_fingerprint_bands_find_the_same_links(spark):
+    rows = [r for r in made_up_rows() if r[1] and len(r[1]) > 20]
+    odd = [(1, "same"), (2, "same"), (3, None), (4, ""), (5, " "), (None, "same"), (None, "alone")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string")
+    found = {(r.doc_id, r.n_chars): r.like_id for r in with_like_documents(fingerprinted(docs), docs).collect()}
+    assert all(found[i, len(text)] == group for (i, text), (_, _, group, _) in zip(sorted(rows), expected(rows, 5), strict=True))
+    assert [found[i, n] for i, n in ((1, 4), (2, 4), (3, 0), (4, 0), (5, 1), (None, 4), (None, 5))] == [1, 1, 3, 3, 5, 1, None]
+    nothing = docs.limit(0)
+    assert with_like_documents(fingerprinted(nothing), nothing).collect() == []
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
