@@ -6,7 +6,7 @@ exceed the fact's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkledger.functions.keys import infraction_code_id, location_key
@@ -97,6 +97,36 @@ def dim_infraction_codes_from_variants(variants: DataFrame) -> DataFrame:
     )
 
 
+def location_display() -> Column:
+    """Label of a location: its qualifier, and its address if it has one."""
+    has_address = F.col("location2").isNotNull() & (F.col("location2") != "")
+    return F.when(has_address, F.concat(F.col("location1"), F.lit(" at "), F.col("location2"))).otherwise(F.col("location1"))
+
+
+def with_dimensions(fact: DataFrame, codes: DataFrame) -> DataFrame:
+    """Fact rows with the columns of their code and location dimension rows.
+
+    The location dimension holds every location that has a qualifier, and its
+    key and label follow from the location alone. They are therefore computed
+    in place, and the fact is not shuffled to meet its largest dimension.
+    """
+    standard = codes.select(
+        "infraction_code",
+        "infraction_code_id",
+        F.col("infraction_description").alias("standard_description"),
+        "standard_fine_amount",
+    )
+    located = F.col("location1").isNotNull()
+    return fact.join(standard, "infraction_code", "left").select(
+        *[F.col(c) for c in fact.columns],
+        "infraction_code_id",
+        "standard_description",
+        "standard_fine_amount",
+        F.when(located, location_key()).alias("location_key"),
+        F.when(located, location_display()).alias("location_display"),
+    )
+
+
 def dim_locations(staged: DataFrame) -> DataFrame:
     """Ticket counts per (qualifier, address) with a key and a display label."""
     counts = (
@@ -104,15 +134,11 @@ def dim_locations(staged: DataFrame) -> DataFrame:
         .groupBy("location1", "location2")
         .agg(F.count(F.lit(1)).alias("ticket_count"))
     )
-    has_address = F.col("location2").isNotNull() & (F.col("location2") != "")
-    display = F.when(has_address, F.concat(F.col("location1"), F.lit(" at "), F.col("location2"))).otherwise(
-        F.col("location1")
-    )
     return counts.select(
         location_key().alias("location_key"),
         "location1",
         "location2",
-        display.alias("location_display"),
+        location_display().alias("location_display"),
         "ticket_count",
     )
 
@@ -173,3 +199,12 @@ SELECT location2 AS street_address, CAST(sum(ticket_count) AS BIGINT) AS ticket_
 FROM locations WHERE location2 IS NOT NULL AND location2 <> ''
 GROUP BY 1 ORDER BY ticket_count DESC, street_address ASC LIMIT 100
 """
+
+# Over relations named `fact`, `codes` and `locations`.
+FACT_WITH_DIMENSIONS_SQL = """
+SELECT f.*, c.infraction_code_id, c.infraction_description AS standard_description, c.standard_fine_amount,
+       l.location_key, l.location_display
+FROM fact f
+LEFT JOIN codes c ON f.infraction_code = c.infraction_code
+LEFT JOIN locations l ON f.location1 = l.location1 AND f.location2 IS NOT DISTINCT FROM l.location2
+"""

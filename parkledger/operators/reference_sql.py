@@ -11,6 +11,7 @@ from parkledger.operators.dims import (
     CODE_VARIANTS_SQL,
     DIM_INFRACTION_CODES_SQL,
     DIM_LOCATIONS_SQL,
+    FACT_WITH_DIMENSIONS_SQL,
     TOP_STREETS_SQL,
 )
 from parkledger.operators.fact import FACT_TICKETS_SQL
@@ -25,7 +26,7 @@ from parkledger.operators.reports import (
     TIME_OF_DAY_SPLIT_SQL,
     VIOLATIONS_SQL,
 )
-from parkledger.operators.rollup import MONTHLY_ROLLUP_SQL
+from parkledger.operators.rollup import FINE_REVENUE_COMPOSITION_SQL, MONTHLY_ROLLUP_BY_CODE_SQL, MONTHLY_ROLLUP_SQL
 from parkledger.operators.staging import ENRICHED_TICKETS_SQL, STAGED_TICKETS_SQL
 
 _CHAIN = (
@@ -52,6 +53,9 @@ def statements() -> dict[str, str]:
         "enrich_tickets": over_tickets("SELECT * FROM enriched"),
         "build_fact_full": over_tickets("SELECT * FROM fact"),
         "monthly_rollup": over_tickets("SELECT * FROM monthly"),
+        "monthly_rollup_by_code": over_tickets(MONTHLY_ROLLUP_BY_CODE_SQL),
+        "fine_revenue_composition": over_tickets(FINE_REVENUE_COMPOSITION_SQL),
+        "fact_dimension_join": over_tickets(FACT_WITH_DIMENSIONS_SQL),
         "code_variants": over_tickets(CODE_VARIANTS_SQL),
         "dim_infraction_codes": over_tickets("SELECT * FROM codes"),
         "dim_locations": over_tickets("SELECT * FROM locations"),

@@ -118,6 +118,37 @@ def monthly_top_code(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_rollup_by_code(fact: DataFrame, codes: DataFrame) -> DataFrame:
+    """Tickets and fines per month and infraction code, with the code's description.
+
+    Tickets without a code have a row of their own in each month.
+    """
+    cells = fact.groupBy(*_MONTH, "infraction_code").agg(
+        F.count(F.lit(1)).alias("ticket_count"), F.sum("set_fine_amount").cast(MONEY_SUM_TYPE).alias("total_fines_cad")
+    )
+    described = cells.join(codes.select("infraction_code", "infraction_description"), "infraction_code", "left")
+    return described.select(
+        F.col("infraction_year").alias("year"),
+        F.col("infraction_month").alias("month"),
+        year_month_label(F.col("infraction_year"), F.col("infraction_month")).alias("year_month"),
+        "infraction_code",
+        "infraction_description",
+        "ticket_count",
+        "total_fines_cad",
+    )
+
+
+def fine_revenue_composition(by_code: DataFrame) -> DataFrame:
+    """Each code's fines and its share of them, per year and (year NULL) over all years, from the rollup by code."""
+    code = ["infraction_code", "infraction_description"]
+    fines = F.sum("total_fines_cad").cast(MONEY_SUM_TYPE).alias("fines_cad")
+    yearly = by_code.groupBy("year", *code).agg(fines)
+    overall = by_code.groupBy(*code).agg(fines).select(F.lit(None).cast("int").alias("year"), *code, "fines_cad")
+    total = F.sum("fines_cad").over(Window.partitionBy("year"))
+    share = F.when(total != 0, F.lit(100.0) * F.col("fines_cad").cast("double") / total.cast("double"))
+    return yearly.unionByName(overall).withColumn("share_pct", share)
+
+
 # ----- reference SQL (DuckDB) -------------------------------------------------------
 # Monthly rollup over a relation named `fact` (see FACT_TICKETS_SQL).
 MONTHLY_ROLLUP_SQL = """
@@ -160,3 +191,29 @@ LEFT JOIN (
   ) GROUP BY 1, 2
 ) tops USING (y, m)
 """
+
+# Over relations named `fact` and `codes`.
+MONTHLY_ROLLUP_BY_CODE_SQL = """
+SELECT infraction_year AS year, infraction_month AS month,
+       printf('%d-%02d', infraction_year, infraction_month) AS year_month,
+       f.infraction_code, c.infraction_description,
+       count(*) AS ticket_count, sum(f.set_fine_amount) AS total_fines_cad
+FROM fact f LEFT JOIN codes c ON f.infraction_code = c.infraction_code
+GROUP BY ALL
+"""
+FINE_REVENUE_COMPOSITION_SQL = """
+SELECT * FROM (
+WITH periods AS (
+    SELECT infraction_year AS year, infraction_code, set_fine_amount FROM fact
+    UNION ALL SELECT NULL, infraction_code, set_fine_amount FROM fact
+), fines AS (
+    SELECT year, infraction_code, sum(set_fine_amount) AS fines_cad FROM periods GROUP BY ALL
+), totals AS (
+    SELECT year, sum(set_fine_amount) AS total FROM periods GROUP BY ALL
+)
+SELECT f.year, f.infraction_code, c.infraction_description, f.fines_cad,
+       CASE WHEN total <> 0 THEN 100.0::DOUBLE * fines_cad::DOUBLE / total::DOUBLE END AS share_pct
+FROM fines f JOIN totals t ON f.year IS NOT DISTINCT FROM t.year
+LEFT JOIN codes c ON f.infraction_code = c.infraction_code
+)
+"""

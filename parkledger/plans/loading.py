@@ -100,6 +100,25 @@ def reload_years(spark: SparkSession, source_dir: str, years: list[int] | None =
     return RT.read_raw_table(spark, table).select(*RAW_COLUMNS)
 
 
+def stray_reload_growth(spark: SparkSession, source_dir: str, years: list[int] | None = None, runs: int = 3) -> DataFrame:
+    """How the raw table grows when the same years (default 2019 and 2023) are reloaded again and again.
+
+    A year's batch also holds strays, rows dated in another year, and each
+    reload appends them anew. One row per run, kept in a table of its own: run,
+    strays_appended, raw_rows (rows of the raw table after the run).
+    """
+    years = sorted([2019, 2023] if years is None else years)
+    schema = "run int, strays_appended bigint, raw_rows bigint"
+    table, record = private_raw_copy(spark, source_dir), new_folder(spark, "reload-record")
+    for run in range(1, runs + 1):
+        run_dir = new_folder(spark, "reload")
+        RT.reload_years(spark, table, ticket_rows(spark, source_dir), years, run_dir)
+        strays = sum(RT.staged_batch(spark, run_dir, year).filter(F.col("year") != year).count() for year in years)
+        row = (run, strays, RT.read_raw_table(spark, table).count())
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(record)
+    return spark.read.schema(schema).parquet(record)
+
+
 def default_refresh_load(
     spark: SparkSession,
     source_dir: str,

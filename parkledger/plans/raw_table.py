@@ -72,6 +72,11 @@ def year_batch(lines: DataFrame, year: int) -> DataFrame:
     return raw_rows(clean_rows(lines.filter(resource_year(F.col("resource_name")) == F.lit(year))))
 
 
+def staged_batch(spark: SparkSession, run_dir: str, year: int) -> DataFrame:
+    """The batch that a reload in `run_dir` staged for a year, strays included."""
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(f"{run_dir}/year-{year}/batch")
+
+
 def clear_year(spark: SparkSession, table_path: str, year: int) -> None:
     """Overwrite a year's partition, if there is one, with no rows.
 
@@ -116,7 +121,7 @@ def reload_years(
         if not path_exists(spark, f"{stage}/_SUCCESS"):
             write_raw_partitions(year_batch(lines, year), stage, mode="overwrite")
         notify(year, "staged")
-        batch = spark.read.schema(RAW_TABLE_SCHEMA).parquet(stage)
+        batch = staged_batch(spark, run_dir, year)
         summary = batch.groupBy(RAW_PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()
         rows = sum(r["n"] for r in summary)
         if rows > 0:

@@ -75,6 +75,16 @@ def monthly_top_code(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.monthly_top_code(fact_tickets(spark, source_dir))
 
 
+def monthly_rollup_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly tickets and fines per infraction code, written partitioned by year."""
+    return shared_warehouse(spark, source_dir).monthly_by_code()
+
+
+def fine_revenue_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fines of each infraction code and their share, per year and over all years."""
+    return M.fine_revenue_composition(monthly_rollup_by_code(spark, source_dir))
+
+
 # ----- dimensions -----------------------------------------------------------------
 def code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.code_variants(shared_warehouse(spark, source_dir).code_variants())
@@ -96,6 +106,12 @@ def dim_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_warehouse(spark, source_dir).dim_locations()
 
 
+def fact_with_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with their code and location dimension columns, for tools that expect a star schema."""
+    wh = shared_warehouse(spark, source_dir)
+    return D.with_dimensions(wh.fact(), wh.dim_infraction_codes())
+
+
 def top_streets(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_warehouse(spark, source_dir).top_streets()
 

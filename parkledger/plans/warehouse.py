@@ -18,11 +18,12 @@ import threading
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parkledger.operators import dims as D
 from parkledger.operators.fact import build_fact
 from parkledger.operators.raw import dated_rows, raw_rows, typed_rows
-from parkledger.operators.rollup import monthly_rollup
+from parkledger.operators.rollup import monthly_rollup, monthly_rollup_by_code
 from parkledger.operators.staging import enrich_tickets, stage_tickets
 from parkledger.plans.fact_table import read_fact_table
 from parkledger.plans.raw_table import RAW_TABLE_SCHEMA
@@ -44,6 +45,7 @@ class Warehouse:
         self.source_dir = source_dir
         self.root = root.rstrip("/")
         self._built: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
         self.load_report: dict = {}
 
     # ----- layout -------------------------------------------------------
@@ -96,11 +98,15 @@ class Warehouse:
     def _mart(self, name: str, build, order_by: list[str] | None = None, partition_by=None) -> DataFrame:
         def write(path: str) -> None:
             df = build()
+            self._schemas[name] = df.schema
             if order_by:
                 df = df.orderBy(*order_by)
             write_table(df, path, partition_by=partition_by)
 
-        return self.spark.read.parquet(self.materialize(name, write))
+        path = self.materialize(name, write)
+        # A partitioned table without rows has no file to read the schema from.
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(path)
 
     def code_variants(self) -> DataFrame:
         return self._mart("code_variants", lambda: D.code_variants_with_dates(self.staged()))
@@ -126,6 +132,13 @@ class Warehouse:
         df = self._mart("rpt_tickets_monthly", build, order_by=["year", "month"], partition_by=["year"])
         return df.select(*MONTHLY_COLUMNS)
 
+    def monthly_by_code(self) -> DataFrame:
+        def build():
+            return monthly_rollup_by_code(self.fact(), self.dim_infraction_codes())
+
+        df = self._mart("rpt_tickets_monthly_by_code", build, order_by=["year", "month", "infraction_code"], partition_by=["year"])
+        return df.select("year", *[c for c in df.columns if c != "year"])
+
 
 def load_raw_table(lines: DataFrame, path: str, mode: str = "overwrite") -> dict:
     """Clean source lines into the raw table at `path`; report lines and undated drops.

@@ -15,6 +15,9 @@ JOBS = {
     "enrich_tickets": P.enriched_tickets,
     "build_fact_full": P.fact_tickets,
     "monthly_rollup": P.monthly_rollup,
+    "monthly_rollup_by_code": P.monthly_rollup_by_code,
+    "fine_revenue_composition": P.fine_revenue_composition,
+    "fact_dimension_join": P.fact_with_dimensions,
     "code_variants": P.code_variants,
     "dim_infraction_codes": P.dim_infraction_codes,
     "dim_locations": P.dim_locations,

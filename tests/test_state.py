@@ -135,3 +135,15 @@ def test_survivor_order(spark):
     assert fact[0]["infraction_description"] == "A DESC" and fact[0]["set_fine_amount"] is None
     staged = stage_tickets(_raw_rows(spark, [b, a])).filter(F.col("infraction_description") == "nan")
     assert staged.count() == 1
+
+
+def test_repeated_reloads_append_the_same_strays(spark, data_dir):
+    from parkledger.plans import loading as L
+
+    source = f"{data_dir}/sf0.001"
+    groups = L.stray_rows(spark, source).toPandas()
+    found = sorted(map(tuple, L.stray_reload_growth(spark, source).collect()))
+    assert [run for run, _, _ in found] == [1, 2, 3]
+    assert len({strays for _, strays, _ in found}) == 1
+    assert found[2][2] - found[1][2] == found[1][2] - found[0][2] <= found[0][1]
+    assert (found[0][1] > 0) == bool(len(groups[groups["resource_year"].isin([2019, 2023])]))
