@@ -131,9 +131,11 @@ def groups_under_keys(tables: DataFrame, docs: DataFrame, words: int, percent: i
     members = tables.join(shared, "key").filter("doc_id <> head")
     pairs = stored(members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, so that the planner knows how small the ids are before it decides to shuffle the texts.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = stored(_sets(texts, words).dropDuplicates(["doc_id"]), "shingle-sets")
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    sets = stored(_sets(texts, words), "shingle-sets")
     links = stored(_confirmed(pairs, sets, percent), "confirmed-links")
     groups = connected_components(links)
 
