@@ -38,12 +38,16 @@ PASS_CHARACTERS = 2_000_000
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _PLAIN = np.arange(256, dtype=np.uint8)
-_PLAIN[65:91] += 32
 _PLAIN[~_WORD[_PLAIN]] = 32
 
 
+def caseless(text: Column) -> Column:
+    """The text in small letters, alike for all spellings that share their capitals, such as ß and ss."""
+    return F.lower(F.replace(F.upper(text), F.lit("İ"), F.lit("I")))
+
+
 def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts with A-Z lower-cased and every run of other signs turned to one space."""
+    """Texts with every run of signs other than small letters and digits turned to one space."""
     data = _PLAIN[data]
     stays = data != 32
     stays[1:] |= data[:-1] != 32
@@ -193,13 +197,13 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") ->
     """
     prepare_workers()
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null and item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), caseless(F.col("text")).alias("text")).filter("text is not null and item_id is not null")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = total // PASS_CHARACTERS + 1
     found = []
     for number in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        found.append(_finder(spark.sparkContext.broadcast(make_probes([tuple(r) for r in rows])))("text"))
+        found.append(_finder(spark.sparkContext.broadcast(make_probes([tuple(r) for r in rows])))(caseless(F.col("text"))))
     return docs.withColumn(column, found[0] if passes == 1 else F.concat(*found))
 
 

@@ -9,7 +9,7 @@ from parkledger.llm.leaks import EDITS, PROBE, leaked_items, without_leaks
 
 
 def plain(text):
-    return re.sub(r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+", " ", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")).encode()
+    return re.sub(r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+", " ", (text or "").upper().lower()).encode()
 
 
 def closest(probe, text):
@@ -55,3 +55,10 @@ def test_long_items_match_by_any_passage_and_empty_tables_work(spark):
     assert [tuple(r) for r in leaked_items(docs, benchmark).collect()] == [(1, 5, 0)]
     assert leaked_items(docs.limit(0), benchmark).collect() == []
     assert leaked_items(docs, benchmark.limit(0)).collect() == []
+
+
+def test_capitals_with_accents_cost_no_edits(spark):
+    item = "Où était passé l'élève zélé, là-bas à côté de la forêt? Größe, Straße, Fuß; ılık sınıf, İzmir; ÉTÉ et ΛΌΓΟΣ"
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item.upper()), (2, item.lower().replace("i̇", "i"))], "doc_id long, text string")
+    assert sorted(tuple(r) for r in leaked_items(docs, benchmark).collect()) == [(1, 5, 0), (2, 5, 0)]
