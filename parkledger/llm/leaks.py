@@ -1,16 +1,19 @@
 """Benchmark passages in documents, found by counting shared q-grams.
 
-Benchmark texts are cut into probes of a fixed length that overlap by half. If
-a stretch of a document matches a probe with at most `edits` edits, the two
-share at least `probe - q + 1 - q * edits` q-grams (the q-gram lemma), and all
-of these lie within `edits` diagonals of each other, where a diagonal is the
-distance between a gram's place in the document and in the probe. So:
-
-1. shared grams are counted in overlapping bands of diagonals, each
-   2 * edits + 1 wide or more;
-2. bands with fewer grams than the lemma asks for drop out;
-3. the rest is aligned with the probe, within the band only, and kept if the
-   edit distance is within the budget.
+Every stretch of `PROBE` bytes of a benchmark text is a probe, wherever it
+starts. If a stretch of a document matches a probe with at most `EDITS` edits,
+the two share at least `PROBE - GRAM + 1 - GRAM * EDITS` q-grams (the q-gram
+lemma), and all of these lie within `EDITS` diagonals of each other, where a
+diagonal is the distance between a gram's place in the document and in the
+benchmark text. So:
+
+1. shared grams are sorted into overlapping bands of diagonals, so that one
+   band holds every match whole;
+2. bands without as many grams as the lemma asks for within a probe's length
+   drop out;
+3. in the rest, the furthest place that each number of edits reaches is found
+   from all places of the benchmark text at once. A probe matches if its end
+   is reached within the budget.
 
 Every document is searched by itself, so no rows are shuffled and neither a
 hot source nor a passage in a third of all documents makes one task larger.
@@ -32,6 +35,11 @@ from parkledger.llm.text_arrays import mix, slices
 
 #: Bytes of a probe and of a gram, and edits allowed in a probe.
 PROBE, GRAM, EDITS = 80, 12, 4
+#: Half the diagonals of a band, and those that a match with grams in a band may touch.
+HALF = EDITS + 1
+REACH = 2 * HALF + 2 * EDITS
+#: Benchmark bytes aligned at once; bounds the working arrays.
+PART_BYTES = 1 << 15
 #: Benchmark characters searched for in one pass; a larger benchmark takes more passes.
 PASS_CHARACTERS = 2_000_000
 
@@ -65,38 +73,36 @@ def grams(data: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + last)
 
 
-class Probes(NamedTuple):
-    """Probes of some benchmark items and the grams in them, sorted by hash."""
+class Items(NamedTuple):
+    """Some benchmark items end to end, and the grams in them, sorted by hash."""
 
-    texts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
+    ids: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
     codes: np.ndarray
     owners: np.ndarray
     places: np.ndarray
     known: np.ndarray
 
 
-def make_probes(items: list[tuple[int, str]]) -> Probes:
-    """Cut benchmark items into probes. An item shorter than one is a probe by itself; without a whole gram it is left out."""
-    cut = []
+def make_items(items: list[tuple[int, str]]) -> Items:
+    """Prepare benchmark items for the search. An item shorter than a probe is one by itself; without a whole gram it is left out."""
+    kept = []
     for item_id, text in items:
         raw = np.frombuffer((text or "").encode(), np.uint8)
         data = plain(raw, np.array([0, len(raw)]))[0].tobytes().strip()
         if len(data) >= GRAM:
-            starts = [*range(0, max(1, len(data) - PROBE), PROBE // 2), max(0, len(data) - PROBE)]
-            cut += [(data[s : s + PROBE], item_id) for s in dict.fromkeys(starts)]
-    texts = np.zeros((len(cut), PROBE), np.uint8)
-    for row, (data, _) in zip(texts, cut, strict=True):
-        row[: len(data)] = np.frombuffer(data, np.uint8)
-    found = [grams(np.frombuffer(data, np.uint8)) for data, _ in cut]
+            kept.append((item_id, np.frombuffer(data, np.uint8)))
+    found = [grams(data) for _, data in kept]
     codes = np.concatenate([np.zeros(0, np.uint64), *found])
     order = np.argsort(codes, kind="stable")
-    owners = np.repeat(np.arange(len(cut)), [len(f) for f in found]) if cut else np.zeros(0, np.int64)
+    owners = np.repeat(np.arange(len(kept)), np.array([len(f) for f in found], np.int64))
     places = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(f)) for f in found]])
     known = np.zeros(1 << 20, bool)
     known[codes >> np.uint64(44)] = True
-    return Probes(texts, np.array([len(d) for d, _ in cut], np.int64), np.array([i for _, i in cut], np.int64), codes[order], owners[order], places[order], known)
+    data = np.concatenate([np.zeros(0, np.uint8), *[d for _, d in kept]])
+    offsets = np.cumsum([0, *[len(d) for _, d in kept]])
+    return Items(np.array([i for i, _ in kept], np.int64), data, offsets, codes[order], owners[order], places[order], known)
 
 
 def needed(length: np.ndarray) -> np.ndarray:
@@ -109,37 +115,53 @@ def budget(length: np.ndarray) -> np.ndarray:
     return np.maximum(0, np.minimum(length * EDITS // PROBE, (length - GRAM) // GRAM))
 
 
-def distances(probes: np.ndarray, lengths: np.ndarray, data: np.ndarray, edges: tuple[np.ndarray, np.ndarray], starts: np.ndarray, width: int) -> np.ndarray:
-    """Fewest edits from each probe to any stretch between `edges` of the data that begins on one of `width` diagonals from `starts`.
+def distances(items: Items, parts: tuple[np.ndarray, np.ndarray], lengths: np.ndarray, data: np.ndarray, edges: tuple[np.ndarray, np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """Fewest edits from any probe within a part of the items' bytes to any stretch between `edges` of the data; EDITS + 1 if there are more.
 
-    Only cells within the band of diagonals are computed, for all probes at once.
+    The stretch lies on one of `REACH` diagonals from `starts`, which count from
+    the first byte of the part. `lengths` are those of the probes.
     """
-    band = np.arange(width)
-    cost = np.zeros((len(probes), width), np.int32)
-    result = np.zeros(len(probes), np.int32)
-    for i in range(int(lengths.max())):
-        at = starts[:, None] + i + band
-        inside = (at >= edges[0][:, None]) & (at < edges[1][:, None])
-        same = inside & (data[np.clip(at, 0, len(data) - 1)] == probes[:, i : i + 1])
-        through = cost + ~same
-        skipped = np.full_like(cost, PROBE)
-        skipped[:, :-1] = cost[:, 1:] + 1  # a probe byte that the text lacks
-        cost = np.minimum(through, skipped)
-        cost = np.minimum.accumulate(cost - band, axis=1) + band  # text bytes that the probe lacks
-        ended = lengths == i + 1
-        result[ended] = cost[ended].min(axis=1)
+    # One more place after each part, which nothing equals, so no run goes on into the next part.
+    sizes = parts[1] - parts[0] + 1
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    flat = np.arange(ends[-1])
+    own = flat - (ends - sizes)[owner]
+    last = (ends - 1)[owner]
+    letters = items.data[np.minimum(own + parts[0][owner], len(items.data) - 1)]
+    # Row d: up to which place the part and the data are equal from each place on, on diagonal d.
+    equal = np.empty((REACH, len(flat)), np.int64)
+    for d in range(REACH):
+        at = own + starts[owner] + d
+        same = (at >= edges[0][owner]) & (at < edges[1][owner]) & (flat < last)
+        same &= data[np.clip(at, 0, len(data) - 1)] == letters
+        equal[d] = np.minimum.accumulate(np.where(same, len(flat), flat)[::-1])[::-1]
+    goal = flat + lengths[owner]
+    whole = goal <= last
+    result = np.full(len(sizes), EDITS + 1)
+    reached = equal
+    for edits in range(EDITS + 1):
+        if edits:
+            further = reached + 1  # a changed byte
+            further[:-1] = np.maximum(further[:-1], reached[1:] + 1)  # a probe byte that the text lacks
+            further[1:] = np.maximum(further[1:], reached[:-1])  # a text byte that the probe lacks
+            further = np.minimum(further, last)
+            reached = np.take_along_axis(equal, further, axis=1)
+        hit = owner[whole & (reached.max(axis=0) >= goal)]
+        result[hit] = np.minimum(result[hit], edits)
     return result
 
 
-def search(probes: Probes, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def search(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(text, item, edits) of every benchmark item that a text holds a probe of; edits are those of its best probe."""
     codes = grams(data)
-    hits = np.flatnonzero(probes.known[codes >> np.uint64(44)]) if len(codes) else codes.astype(np.int64)
-    first = np.searchsorted(probes.codes, codes[hits], "left")
-    times = np.searchsorted(probes.codes, codes[hits], "right") - first
+    hits = np.flatnonzero(items.known[codes >> np.uint64(44)]) if len(codes) else codes.astype(np.int64)
+    first = np.searchsorted(items.codes, codes[hits], "left")
+    times = np.searchsorted(items.codes, codes[hits], "right") - first
     hits, first, times = hits[times > 0], first[times > 0], times[times > 0]
     # A match needs this many known grams near each other in the text, so lone ones go before they are paired.
-    least = int(needed(probes.lengths).min()) if len(probes.lengths) else 0
+    lengths = np.minimum(np.diff(items.offsets), PROBE)
+    least = int(needed(lengths).min()) if len(lengths) else 0
     if len(hits) < max(1, least):
         return
     reach = PROBE + EDITS
@@ -148,39 +170,51 @@ def search(probes: Probes, data: np.ndarray, offsets: np.ndarray) -> Iterator[tu
     if not len(hits):
         return
     at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-    place, owner = np.repeat(hits, times), probes.owners[at]
+    place, owner, own = np.repeat(hits, times), items.owners[at], items.places[at]
     text = np.searchsorted(offsets, place, "right") - 1
-    diagonal = place - probes.places[at]
     # Bands twice as wide as the budget needs, each overlapping half of the next, so one holds every match whole.
-    half = 2 * EDITS + 1
-    bands = np.concatenate([diagonal // half, diagonal // half - 1])
-    keys = np.stack([np.tile(text, 2), np.tile(owner, 2), bands])
-    order = np.lexsort(keys)
-    keys = keys[:, order]
-    heads = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(axis=0)))
-    counts = np.diff(heads, append=len(order))
-    text, owner, bands = keys[:, heads]
-    good = counts >= needed(probes.lengths)[owner]
-    text, owner, bands = text[good], owner[good], bands[good]
+    bands = (place - own) // HALF
+    keys = np.stack([np.tile(own, 2), np.concatenate([bands, bands - 1]), np.tile(owner, 2), np.tile(text, 2)])
+    keys = keys[:, np.lexsort(keys)]
+    own, cells = keys[0], np.cumsum(np.append(False, (np.diff(keys[1:]) != 0).any(axis=0)))
+    # The gram that completes a probe's share, if it is in the same band and no further than a probe's last gram.
+    asked = needed(lengths)[keys[2]]
+    full = np.arange(len(own)) + asked - 1
+    inside = np.minimum(full, len(own) - 1)
+    good = np.flatnonzero((full < len(own)) & (cells[inside] == cells) & (own[inside] - own <= lengths[keys[2]] - GRAM))
+    if not len(good):
+        return
+    # Probes that hold such a run of grams start less than a probe before it; neighbouring runs are searched as one part of bounded length.
+    fresh = np.append(True, (np.diff(cells[good]) != 0) | (np.diff(own[good]) > PROBE) | (np.diff(own[good] // PART_BYTES) != 0))
+    heads = np.flatnonzero(fresh)
+    tails = np.append(heads[1:], len(good)) - 1
+    _, bands, owner, text = keys[:, good[heads]]
+    begins = np.maximum(own[good[heads]] - PROBE, 0)
+    ends = np.minimum(own[good[tails]] + PROBE, np.diff(items.offsets)[owner])
     best: dict[tuple[int, int], int] = {}
-    for start in range(0, len(text), 4096):
-        part = slice(start, start + 4096)
-        edits = distances(probes.texts[owner[part]], probes.lengths[owner[part]], data, (offsets[text[part]], offsets[text[part] + 1]), bands[part] * half - EDITS, 2 * half + 2 * EDITS)
-        for t, o, e in zip(text[part].tolist(), owner[part].tolist(), edits.tolist(), strict=True):
-            if e <= budget(probes.lengths[o]):
-                key = t, int(probes.items[o])
-                best[key] = min(e, best.get(key, PROBE))
+    start = 0
+    sizes = np.cumsum(ends - begins)
+    while start < len(text):
+        stop = max(start + 1, int(np.searchsorted(sizes, sizes[start] + PART_BYTES)))
+        part = slice(start, stop)
+        o, t = owner[part], text[part]
+        parts = items.offsets[o] + begins[part], items.offsets[o] + ends[part]
+        edits = distances(items, parts, lengths[o], data, (offsets[t], offsets[t + 1]), bands[part] * HALF - EDITS + begins[part])
+        close = edits <= budget(lengths[o])
+        for key_text, item, e in zip(t[close].tolist(), items.ids[o[close]].tolist(), edits[close].tolist(), strict=True):
+            best[key_text, item] = min(e, best.get((key_text, item), PROBE))
+        start = stop
     yield from ((t, i, e) for (t, i), e in sorted(best.items()))
 
 
-def _finder(probes: Broadcast) -> Callable[[str], Column]:
-    """A column function: text -> the leaks of these probes."""
+def _finder(items: Broadcast) -> Callable[[str], Column]:
+    """A column function: text -> the leaks of these items."""
 
     @F.arrow_udf("array<struct<item_id: long, edits: int>>")
     def leaks(texts: pa.Array) -> pa.Array:
         lists: list[list] = [[] for _ in range(len(texts))]
         for row, data, offsets in slices(texts):
-            for text, item, edits in search(probes.value, *plain(data, offsets)):
+            for text, item, edits in search(items.value, *plain(data, offsets)):
                 lists[row + text].append({"item_id": item, "edits": edits})
         return pa.array(lists, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
 
@@ -203,7 +237,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") ->
     found = []
     for number in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        found.append(_finder(spark.sparkContext.broadcast(make_probes([tuple(r) for r in rows])))(caseless(F.col("text"))))
+        found.append(_finder(spark.sparkContext.broadcast(make_items([tuple(r) for r in rows])))(caseless(F.col("text"))))
     return docs.withColumn(column, found[0] if passes == 1 else F.concat(*found))
 
 

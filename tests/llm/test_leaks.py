@@ -62,3 +62,23 @@ def test_capitals_with_accents_cost_no_edits(spark):
     benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
     docs = spark.createDataFrame([(1, item.upper()), (2, item.lower().replace("i̇", "i"))], "doc_id long, text string")
     assert sorted(tuple(r) for r in leaked_items(docs, benchmark).collect()) == [(1, 5, 0), (2, 5, 0)]
+
+
+def test_excerpts_are_found_wherever_they_start(spark):
+    draw = random.Random(8)
+    item = "".join(draw.choice("abcdefgh ") for _ in range(200)).replace("  ", " a").strip()
+    texts = []
+    for _ in range(40):
+        start = draw.randrange(len(item) - PROBE - 5)
+        passage = list(item[start : start + PROBE + draw.randrange(6)])
+        for _ in range(draw.choice([0, 0, 2, 4, 6])):
+            at = draw.randrange(len(passage))
+            passage[at : at + 1] = draw.choice([[], ["q"], [passage[at], "q"]])
+        texts.append(f"xyz {''.join(passage)} zyx")
+    own = plain(item)
+    best = [min(closest(own[i : i + PROBE], plain(text)) for i in range(len(own) - PROBE + 1)) for text in texts]
+    want = {i: edits for i, edits in enumerate(best) if edits <= EDITS}
+    assert 20 < len(want) < 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert {r.doc_id: r.edits for r in leaked_items(docs, benchmark).collect()} == want
