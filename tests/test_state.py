@@ -83,6 +83,23 @@ def _raw_rows(spark, rows):
     return raw_rows(clean_rows(_lines(spark, rows)))
 
 
+def test_a_failing_year_does_not_stop_the_others(spark, scratch_dir, monkeypatch):
+    lines = _lines(spark, [_line(y, f"***{y}", f"{y}0105") for y in (2021, 2022, 2023)])
+    resources = spark.createDataFrame([(f"parking-tickets-{y}",) for y in (2021, 2022, 2023)], "name string")
+    load = RT.reload_years
+
+    def failing(spark, table, lines, years, run_dir):
+        if years == [2022]:
+            raise OSError("made up for the test")
+        return load(spark, table, lines, years, run_dir)
+
+    monkeypatch.setattr(RT, "reload_years", failing)
+    with pytest.raises(RT.RefreshFailed) as failed:
+        RT.default_refresh_load(spark, f"{scratch_dir}/raw", lines, resources, f"{scratch_dir}/run")
+    assert failed.value.report == [(2021, "ok", 1), (2022, "error", 0), (2023, "ok", 1)]
+    assert {r.year for r in RT.read_raw_table(spark, f"{scratch_dir}/raw").collect()} == {2021, 2023}
+
+
 def test_incremental_run(spark, scratch_dir):
     raw_path, fact_path = f"{scratch_dir}/raw", f"{scratch_dir}/fact"
     base = [_line(2024, "***1", "20240109"), _line(2024, "***2", "20240110", fine="30")]
