@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import cache
 from hashlib import blake2b
 from math import isqrt, prod
 
@@ -31,8 +33,13 @@ KEY_SETTING = "parkledger.pseudonyms.key"
 PATTERNS = {
     "mail": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "credential": r"(?<!\w)(?:AKIA[0-9A-Z]{16}(?!\w)|(?:password|passwd|token|secret|api_key)\s*[=:]\s*[\"']?[^\s\"']{6,})",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\d(?:[ .-]\d\d){4})(?!\w)",
-    "date": r"(?<![\w.-])(?:\d{4}(?P<s>[-/.])\d\d(?P=s)\d\d|\d\d(?P<t>[-/.])\d\d(?P=t)\d{4})(?![\w-])",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\d(?:[ .-]\d\d){4})(?!\w)"
+    # Without a country: an area code in brackets, or groups with dashes or dots.
+    r"|(?<![\w+-])(?<!\d\.)(?:(?:1[ .-]?)?\([2-9]\d\d\)[ .-]?\d{3}[ .-]?\d{4}|(?:1[.-])?[2-9]\d\d(?P<p>[.-])\d{3}(?P=p)\d{4}"
+    r"|\(0\d{1,4}\)[ -]?\d{3,4}[ -]?\d{3,4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|(?<!\d )0\d(?P<q>[ .-])\d\d(?:(?P=q)\d\d){3}(?! \d))(?!\d|[.-]\d)"
+    # Groups with spaces may be a row of numbers, so both codes must be valid and no other number may stand beside.
+    r"|(?<![\w+-])(?<!\d[ .,])(?:1 )?[2-9]\d\d [2-9]\d\d \d{4}(?![\w-]|[ .,]\d)",
+    "date": r"(?<![\w.-])(?:\d{4}(?P<s>[-/.])\d\d?(?P=s)\d\d?|\d\d?(?P<t>[-/.])\d\d?(?P=t)\d{4}|\d{8}(?=T\d{4}))(?![\d-])",
     "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?P<u>[ -])\d{4}(?P=u)\d{4}(?P=u)\d{4}|\d{4}(?P<v>[ -])\d{6}(?P=v)\d{5})(?![\w-])",
@@ -101,31 +108,37 @@ def _credential(text: str, key: bytes, back: bool) -> str:
 
 
 def _phone(text: str, key: bytes, back: bool) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+1|\+\d\d", text)[0]
+    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+1|\+\d\d|1|\(?0|", text)[0]
     digits = [c for c in text[len(country) :] if c in _DIGITS]
     if not 7 <= len(digits) <= 13:
         return None
-    leading = {0, 3} if country == "+1" and len(digits) == 10 else {0}
+    leading = {0, 3} if country in ("+1", "1", "") and len(digits) == 10 else {0}
     places = [(c, "23456789" if i in leading and c in "23456789" else _DIGITS[:2] if i in leading else _DIGITS) for i, c in enumerate(digits)]
     return country + _refill(text[len(country) :], _spell(places, key, back))
 
 
-_FIRST_DAY, _DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
+@cache
+def _days(month_digits: int, day_digits: int) -> list[date]:
+    """All days from 1900 to 2099 whose month and day can be written with so many digits."""
+    first = date(1900, 1, 1)
+    days = (first + timedelta(i) for i in range((date(2100, 1, 1) - first).days))
+    return [d for d in days if d.month < 10**month_digits and d.day < 10**day_digits]
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    parts = re.split(r"\D", text)
+    parts = re.split(r"\D", text) if not text.isdigit() else [text[:4], text[4:6], text[6:]]
     numbers = list(map(int, parts))
     layouts = ["ymd"] if len(parts[0]) == 4 else ["mdy", "dmy"] if "/" in text else ["dmy", "mdy"]
     for layout in layouts:
-        given = dict(zip(layout, numbers, strict=True))
+        given, digits = dict(zip(layout, numbers, strict=True)), dict(zip(layout, map(len, parts), strict=True))
         try:
-            day = (date(given["y"], given["m"], given["d"]) - _FIRST_DAY).days
+            day = date(given["y"], given["m"], given["d"])
         except ValueError:
             continue
-        if 0 <= day < _DAYS:
-            new = _FIRST_DAY + timedelta(permuted(day, _DAYS, key, back))
-            written = {"y": f"{new.year:04}", "m": f"{new.month:02}", "d": f"{new.day:02}"}
+        days = _days(digits["m"], digits["d"])
+        if days[0] <= day <= days[-1]:
+            new = days[permuted(bisect_left(days, day), len(days), key, back)]
+            written = {"y": f"{new.year:04}", "m": f"{new.month:0{digits['m']}}", "d": f"{new.day:0{digits['d']}}"}
             return _refill(text, "".join(written[k] for k in layout))
     return None
 
