@@ -2,14 +2,14 @@
 
 A byte-pair SentencePiece model joins neighbouring symbols, best score first.
 With dropout, each candidate merge taken from the agenda is skipped when a
-keyed hash of (seed, variant, piece, place) falls below the dropout rate. The
-same seed and key always give the same segmentation, on any machine and in any
-order, while different keys give different ones of the same text. Decoding
-gives back every text exactly.
+keyed hash of (seed, key, piece, place in the text) falls below the dropout
+rate. The same seed and key always give the same segmentation, on any machine
+and in any order, while each key, and each place of a word in a text, draws one
+of its own. Decoding gives back every text exactly.
 
 No piece of such a model holds a space mark behind another character, so the
-text is cut before each space mark and every chunk is segmented by itself;
-chunks repeat, and each task remembers a bounded number of them.
+text is cut before each space mark and every chunk is segmented by itself, many
+at once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from parkledger.llm.text_arrays import mix
 MARK = "▁"
 #: Stands for a space mark that the text itself holds; no text can hold this code point.
 OWN_MARK = "\ud800"
-#: Chunks remembered by one task; beyond it the memory is emptied and refilled.
-REMEMBERED = 200_000
+#: Characters segmented at once; bounds the working arrays.
+TOGETHER = 1 << 17
 
 
 class PieceModel:
@@ -76,17 +76,15 @@ class PieceModel:
 _NEVER = np.iinfo(np.int64).max
 
 
-def segment(model: PieceModel, chunks: list[str], dropout: float, salt: int) -> list[bytes]:
-    """Ids of each chunk as packed 32-bit integers.
+def segment(model: PieceModel, points: np.ndarray, firsts: np.ndarray, dropout: float, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all chunks, and how many each has. Chunks are given by their code points, the first place of each, and a salt for its draws.
 
     Every chunk has an agenda of candidate merges. In each turn the best one of
     every chunk is carried out, all chunks at once, until no agenda has any.
     """
-    points = np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-    firsts = np.cumsum(lengths) - lengths
-    chunk = np.repeat(np.arange(len(chunks)), lengths)
     size = len(points)
+    lengths = np.diff(firsts, append=size)
+    chunk = np.repeat(np.arange(len(firsts)), lengths)
     symbols = model.characters[points]
     after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
     after[firsts + lengths - 1] = size
@@ -104,7 +102,7 @@ def segment(model: PieceModel, chunks: list[str], dropout: float, salt: int) ->
         good = model.pairs[at] == pair
         left, piece = left[good], model.merged[at[good]]
         if dropout:
-            drawn = mix((piece * 65_536 + place[left]).astype(np.uint64) ^ np.uint64(salt)) >> np.uint64(32)
+            drawn = mix(((piece << 32) + place[left]).astype(np.uint64) ^ salts[chunk[left]]) >> np.uint64(32)
             stays = drawn >= dropout * 2**32
             left, piece = left[stays], piece[stays]
         result[left] = piece
@@ -131,40 +129,41 @@ def segment(model: PieceModel, chunks: list[str], dropout: float, salt: int) ->
         spelt = [[i] if i >= 0 else [model.bytes[b] for b in chr(p).replace(OWN_MARK, MARK).encode()] for i, p in zip(ids.tolist(), points[alive].tolist(), strict=True)]
         owners = np.repeat(owners, list(map(len, spelt)))
         ids = np.array([i for several in spelt for i in several])
-    packed = ids.astype(np.int32).tobytes()
-    ends = (4 * np.searchsorted(owners, np.arange(len(chunks) + 1))).tolist()
-    return [packed[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-
-
-_FIRST_SPACE = re.compile("(?<=[^ ]) ")
+    return ids.astype(np.int32), np.bincount(owners, minlength=len(firsts))
 
 
 class Encoder:
-    """Encodes texts; `variants` is the number of different segmentations that keys choose from."""
+    """Encodes texts, each with the draws of its own key."""
 
-    def __init__(self, model: PieceModel, dropout: float, seed: int, variants: int):
-        count = variants if dropout else 1
+    def __init__(self, model: PieceModel, dropout: float, seed: int):
         self.model, self.dropout, self.seed = model, dropout, seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(count)]
-
-    def cut(self, text: str) -> list[str]:
-        """Chunks of a text, without the space mark that each begins with: cut at every first space of a run."""
-        if text[:1] == " " or "  " in text:
-            return _FIRST_SPACE.split(text)
-        return text.split(" ")
 
     def encode(self, texts: list[str], keys: list[object]) -> list[bytes]:
         """Packed ids of each text. A space mark that a text itself holds becomes its bytes, so it is not read as a space."""
-        chosen = [crc32(f"{self.seed}:{key}".encode()) % len(self.known) for key in keys]
-        cut = [self.cut(text) if text else [] for text in texts]
-        for variant, known in enumerate(self.known):
-            wanted = set().union(*(chunks for chunks, v in zip(cut, chosen, strict=True) if v == variant))
-            if len(known) + len(wanted) > REMEMBERED // len(self.known):
-                known.clear()
-            if new := list(wanted - known.keys()):
-                marked = [MARK + chunk.replace(MARK, OWN_MARK).replace(" ", MARK) for chunk in new]
-                known.update(zip(new, segment(self.model, marked, self.dropout, crc32(f"{self.seed}/{variant}".encode())), strict=True))
-        return [b"".join(map(self.known[v].__getitem__, chunks)) for chunks, v in zip(cut, chosen, strict=True)]
+        marked = [MARK + text.replace(MARK, OWN_MARK).replace(" ", MARK) if text else "" for text in texts]
+        points = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, marked), np.int64, len(marked)))
+        begins = np.append(0, ends[:-1])
+        # A chunk begins with each text and with the first space mark of each run.
+        space = points == ord(MARK)
+        heads = space.copy()
+        heads[1:] &= ~space[:-1]
+        heads[begins[begins < ends]] = True
+        firsts = np.flatnonzero(heads)
+        owners = np.searchsorted(ends, firsts, "right")
+        drawn = np.array([int.from_bytes(blake2b(f"{self.seed}:{key}".encode(), digest_size=8).digest()) for key in keys], np.uint64)
+        salts = mix(drawn[owners] + (firsts - begins[owners]).astype(np.uint64))
+        ids, counts, start = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+        while start < len(firsts):
+            stop = max(start + 1, int(np.searchsorted(firsts, firsts[start] + TOGETHER)))
+            end = firsts[stop] if stop < len(firsts) else len(points)
+            found, sizes = segment(self.model, points[firsts[start] : end], firsts[start:stop] - firsts[start], self.dropout, salts[start:stop])
+            ids.append(found)
+            counts.append(sizes)
+            start = stop
+        packed = np.concatenate(ids)
+        edges = np.append(0, np.cumsum(np.concatenate(counts)))[np.searchsorted(owners, np.arange(len(texts) + 1))]
+        return [packed[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
 
 
 def in_slices(texts: list[str]) -> Iterator[slice]:
@@ -184,7 +183,7 @@ def default_model() -> str:
 
 
 def piece_codec(
-    spark: SparkSession, model_path: str | None = None, dropout: float = 0.1, seed: int = 17, variants: int = 4
+    spark: SparkSession, model_path: str | None = None, dropout: float = 0.1, seed: int = 17
 ) -> tuple[Callable[[Column, Column], Column], Callable[[Column], Column]]:
     """Two column functions: encode(text, key) -> array<int>, and decode(ids) -> text.
 
@@ -198,7 +197,7 @@ def piece_codec(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(PieceModel(model.value), dropout, seed, variants)
+        encoder = Encoder(PieceModel(model.value), dropout, seed)
         for texts, keys in batches:
             named, given = keys.to_pylist(), texts.fill_null("").to_pylist()
             packed = [ids for part in in_slices(given) for ids in encoder.encode(given[part], named[part])]
