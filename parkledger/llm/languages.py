@@ -110,14 +110,14 @@ def trained_network(labelled: DataFrame, sample: int = SAMPLE) -> Network | None
     gives the same sample. Only the sample, cut to its first 64 windows a text,
     reaches the driver.
     """
-    known = labelled.filter("lang is not null")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.filter("lang is not null and length(text) > 0")
+    draw = F.xxhash64("text")
+    counts = {r.lang: r.texts for r in known.groupBy("lang").agg(F.approx_count_distinct(draw).alias("texts")).collect()}
     if not counts:
         return None
-    # Thin out by hash before ranking, so that the window sorts a few samples' worth of rows.
+    # Thin out by hash before ranking, so that the window sorts a few samples' worth of texts. Copies share a hash, so they do not count.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * sample / n))])
-    draw = F.xxhash64("text")
-    texts = known.filter("length(text) > 0").filter(F.pmod(draw, F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    texts = known.filter(F.pmod(draw, F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
     texts = texts.select("lang", draw.alias("draw"), F.substring("text", 1, 64 * WINDOW).alias("text")).dropDuplicates(["lang", "draw"])
     ranked = texts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).filter(F.col("rank") <= sample)
     rows = sorted(ranked.select("lang", "draw", "text").collect())
