@@ -135,7 +135,7 @@ def groups_under_keys(tables: DataFrame, docs: DataFrame, words: int, percent: i
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    sets = stored(_sets(texts, words), "shingle-sets")
+    sets = stored(_sets(texts, words).filter(F.size("shingles") > 0), "shingle-sets")
     links = stored(_confirmed(pairs, sets, percent), "confirmed-links")
     groups = connected_components(links)
 

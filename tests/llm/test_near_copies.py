@@ -7,7 +7,7 @@ import re
 
 from parkledger.llm.components import connected_components
 from parkledger.llm.fingerprints import fingerprinted, with_like_documents
-from parkledger.llm.near_copies import near_copy_groups, without_near_copies
+from parkledger.llm.near_copies import groups_under_keys, near_copy_groups, without_near_copies
 
 
 def shingles(text, size):
@@ -76,3 +76,9 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
     assert found == {**{i: 1 for i in range(1, 61)}, 90: 90, 100: 90}
+
+
+def test_texts_without_words_are_linked_with_nothing_under_a_shared_key(spark):
+    docs = spark.createDataFrame([(1, "one"), (2, "two"), (3, " " * 9), (4, "Two"), (5, " " * 12)], "doc_id long, text string")
+    groups = groups_under_keys(docs.selectExpr("doc_id", "7L as key"), docs, words=5, percent=80)
+    assert {(r.node, r.component) for r in groups.collect()} == {(2, 2), (4, 2)}
