@@ -5,9 +5,10 @@ have shingles too. Each of a fixed number of universal hash permutations maps
 them to 32-bit values and keeps the smallest; the share of permutations on
 which two documents agree estimates the Jaccard similarity of their shingles.
 
-To find like documents, signatures are cut into bands. Documents that agree on
-a whole band are joined, and the Jaccard similarity of their full sets of word
-shingles confirms or refutes each link.
+To find like documents, signatures of their lower-cased word shingles are cut
+into bands, so neither case nor line breaks keep them apart. Documents that
+agree on a whole band are joined, and the Jaccard similarity of their full sets
+of these shingles confirms or refutes each link.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.near_copies import groups_under_keys
+from parkledger.llm.near_copies import TUPLE, groups_under_keys, sketches
 from parkledger.llm.runtime import prepare_workers, stored
 from parkledger.llm.text_arrays import mix
 
 SHINGLE_BYTES = 8
 PERMUTATIONS = 64
-#: Bands of a signature. Two documents at a similarity of 0.8 share none with a chance of about 0.0002.
-BANDS = 16
+#: Bands of a signature of word shingles, and the values in each. Two documents at a similarity of 0.8 share none with a chance of about 0.0002.
+BANDS, BAND = 16, 4
 _BLOCK = 4096
 _DRAWS = np.random.default_rng(7).integers(0, 2**32, (2, PERMUTATIONS, 1), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWS[0] | np.uint32(1), _DRAWS[1]
@@ -139,9 +140,10 @@ def with_like_documents(prints: DataFrame, docs: DataFrame, words: int = 5, perc
     doc_id forms no links, and has the like_id of its equals, if any.
     """
     classes = stored(prints.filter("doc_id is not null").groupBy("text_code", "fingerprint").agg(F.min("doc_id").alias("doc_id")), "classes")
-    width = 4 * PERMUTATIONS // BANDS
-    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", i * width + 1, width)) for i in range(BANDS)]
-    groups = groups_under_keys(classes.select("doc_id", F.explode(F.array(*bands)).alias("key")), docs, words, percent)
+    bands = [F.xxhash64(F.lit(i), F.slice("signature", i * BAND + 1, BAND)) for i in range(BANDS)]
+    sketched = sketches(docs, words, BANDS * BAND // (2 * TUPLE)).filter("n_shingles > 0")
+    keys = stored(sketched.select("doc_id", F.array(*bands).alias("keys")).join(classes, "doc_id", "left_semi"), "bands")
+    groups = groups_under_keys(keys.select("doc_id", F.explode("keys").alias("key")), docs, words, percent)
     ends = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     ends = ends.select("text_code", "fingerprint", F.coalesce("component", "doc_id").alias("like_id"))
     return prints.join(ends, ["text_code", "fingerprint"], "left").select(*prints.columns, "like_id")
