@@ -2,10 +2,9 @@
 
 An incremental run takes the enriched rows dated on or after the fact's
 latest date, deduplicates and keys them like a full build, and replaces the
-fact rows that share their ticket_id. Only the year partitions the batch
-touches are rewritten: their new content is staged first and then swapped
-in with a dynamic partition overwrite, so other years are never read or
-written.
+fact rows that share their ticket_id. Only the years the batch touches are
+rewritten: their new content is written first and then takes their place in one
+step, so other years are never read or written.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from pyspark.sql import types as T
 from parkledger.operators.fact import build_fact, incremental_slice, upsert_by_ticket_id
 from parkledger.operators.raw import clean_rows, raw_rows
 from parkledger.operators.staging import enrich_tickets, stage_tickets
-from parkledger.plans.raw_table import RAW_TABLE_SCHEMA, read_raw_table
-from parkledger.plans.storage import write_fact_partitions, write_raw_partitions
+from parkledger.plans import year_table as YT
+from parkledger.plans.raw_table import RAW_TABLE_SCHEMA, append_rows, read_raw_table
+from parkledger.plans.storage import write_fact_partitions
 from parkledger.schemas import FACT_COLUMNS, FACT_PARTITION, RAW_PARTITION
 
 
@@ -30,7 +30,7 @@ def fact_schema(spark: SparkSession) -> T.StructType:
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(fact_schema(spark)).parquet(path).select(*FACT_COLUMNS)
+    return YT.read_years(spark, path, fact_schema(spark)).select(*FACT_COLUMNS)
 
 
 def high_water(fact: DataFrame) -> dt.date | None:
@@ -62,9 +62,8 @@ def keyed_batch(raw: DataFrame, since: dt.date | None) -> DataFrame:
 def upsert_batch(spark: SparkSession, fact_path: str, batch: DataFrame, stage_dir: str) -> list[int]:
     """Delete-and-insert `batch` into the fact by ticket_id, rewriting touched years only.
 
-    The batch is staged first; the touched years' new content (kept rows plus
-    batch rows) is staged next; then those partitions are swapped in. Returns
-    the touched years.
+    The batch is written first, then the touched years' new content (kept rows
+    plus batch rows), which takes the place of those years. Returns them.
     """
     return _upsert(spark, fact_path, batch, stage_dir)[0]
 
@@ -81,16 +80,14 @@ def _upsert(spark: SparkSession, fact_path: str, batch: DataFrame, stage_dir: st
     if not touched:
         return [], None
     current = read_fact_table(spark, fact_path).filter(F.col(FACT_PARTITION).isin(touched))
-    merged_path = f"{stage_dir}/partitions"
-    write_fact_partitions(upsert_by_ticket_id(current, staged_batch), merged_path)
-    replacement = read_fact_table(spark, merged_path)
-    # The staged content is already laid out by date range; the swap copies it as it is.
-    write_fact_partitions(replacement, fact_path, mode="overwrite", overwrite="dynamic", ranged=False)
+    replace_fact_years(spark, fact_path, upsert_by_ticket_id(current, staged_batch), touched, f"{stage_dir}/partitions")
     return touched, summary["newest"]
 
 
-def copy_fact_table(spark: SparkSession, source_path: str, target_path: str) -> None:
-    write_fact_partitions(read_fact_table(spark, source_path), target_path)
+def replace_fact_years(spark: SparkSession, fact_path: str, content: DataFrame, years: list[int], stage: str) -> None:
+    """Write the new content of some years to `stage` and put it in their place."""
+    write_fact_partitions(content, stage)
+    YT.change_years(spark, fact_path, stage, read_fact_table(spark, stage).count(), replaced=years)
 
 
 def cleaned_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -120,7 +117,7 @@ def apply_batches(
     log = []
     for k in batch_ids:
         delivered = cleaned_arrivals(arrivals.filter(F.col("batch_id") == F.lit(k)))
-        write_raw_partitions(delivered, raw_path, mode="append")
+        append_rows(spark, raw_path, delivered, f"{work_dir}/batch-{k}/delivered")
         raw = read_raw_table(spark, raw_path)
         batch = keyed_batch(raw, since)
         touched, newest = _upsert(spark, fact_path, batch, f"{work_dir}/batch-{k}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parkledger.plans import fact_table as FT
 from parkledger.plans import raw_table as RT
-from parkledger.plans.warehouse import fresh_warehouse, shared_warehouse
+from parkledger.plans.warehouse import private_warehouse, shared_warehouse
 from parkledger.schemas import STAGED_COLUMNS
 from parkledger.session import new_folder
 from parkledger.sources.tables import ticket_arrivals
@@ -30,10 +30,7 @@ def incremental_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after one delete-and-insert of the keyed incremental slice (batch 1)."""
-    shared = shared_warehouse(spark, source_dir)
-    shared.fact()
-    fact_path = fresh_warehouse(spark, source_dir).path("fct_parking_tickets")
-    FT.copy_fact_table(spark, shared.path("fct_parking_tickets"), fact_path)
+    fact_path = private_warehouse(spark, source_dir, "fact").path("fct_parking_tickets")
     since = FT.high_water(FT.read_fact_table(spark, fact_path))
     batch = FT.keyed_batch(_raw_with_first_batch(spark, source_dir), since)
     FT.upsert_batch(spark, fact_path, batch, new_folder(spark, "upsert"))
@@ -42,12 +39,8 @@ def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_arrivals_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after applying every delta batch in order as an incremental run."""
-    shared = shared_warehouse(spark, source_dir)
-    shared.fact()
-    private = fresh_warehouse(spark, source_dir)
+    private = private_warehouse(spark, source_dir)
     raw_path, fact_path = private.path("raw_tickets"), private.path("fct_parking_tickets")
-    RT.copy_raw_table(spark, shared.path("raw_tickets"), raw_path)
-    FT.copy_fact_table(spark, shared.path("fct_parking_tickets"), fact_path)
     FT.apply_batches(spark, raw_path, fact_path, ticket_arrivals(spark, source_dir), new_folder(spark, "batches"))
     return FT.read_fact_table(spark, fact_path)
 

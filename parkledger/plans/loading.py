@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parkledger.functions.naming import resource_year
 from parkledger.operators.raw import stray_rows as stray_groups
 from parkledger.plans import raw_table as RT
-from parkledger.plans.warehouse import fresh_warehouse, shared_warehouse
+from parkledger.plans.warehouse import private_warehouse, shared_warehouse
 from parkledger.schemas import RAW_COLUMNS
 from parkledger.session import new_folder
 from parkledger.sources.tables import portal_resources, ticket_rows
@@ -83,19 +83,15 @@ def refresh_slice(
     return lines.filter(resource_year(F.col("resource_name")).isin(chosen))
 
 
-def private_raw_copy(spark: SparkSession, source_dir: str) -> str:
-    """A private copy of the loaded raw table, for jobs that change it."""
-    shared = shared_warehouse(spark, source_dir)
-    shared.raw()
-    private = fresh_warehouse(spark, source_dir).path("raw_tickets")
-    RT.copy_raw_table(spark, shared.path("raw_tickets"), private)
-    return private
+def private_raw_table(spark: SparkSession, source_dir: str) -> str:
+    """The loaded raw table as a table of its own, for jobs that change it."""
+    return private_warehouse(spark, source_dir, "raw").path("raw_tickets")
 
 
 def reload_years(spark: SparkSession, source_dir: str, years: list[int] | None = None) -> DataFrame:
     """The raw table after reloading the given years (default 2019 and 2023) from the source."""
     years = [2019, 2023] if years is None else years
-    table = private_raw_copy(spark, source_dir)
+    table = private_raw_table(spark, source_dir)
     RT.reload_years(spark, table, ticket_rows(spark, source_dir), years, new_folder(spark, "reload"))
     return RT.read_raw_table(spark, table).select(*RAW_COLUMNS)
 
@@ -109,7 +105,7 @@ def stray_reload_growth(spark: SparkSession, source_dir: str, years: list[int] |
     """
     years = sorted([2019, 2023] if years is None else years)
     schema = "run int, strays_appended bigint, raw_rows bigint"
-    table, record = private_raw_copy(spark, source_dir), new_folder(spark, "reload-record")
+    table, record = private_raw_table(spark, source_dir), new_folder(spark, "reload-record")
     for run in range(1, runs + 1):
         run_dir = new_folder(spark, "reload")
         RT.reload_years(spark, table, ticket_rows(spark, source_dir), years, run_dir)
@@ -127,7 +123,7 @@ def default_refresh_load(
     today: dt.date | None = None,
 ) -> DataFrame:
     """Per chosen year: 'ok', 'skipped' or 'error', and the rows written."""
-    table = private_raw_copy(spark, source_dir)
+    table = private_raw_table(spark, source_dir)
     report = RT.default_refresh_load(
         spark,
         table,

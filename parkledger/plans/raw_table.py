@@ -1,12 +1,10 @@
-"""The raw ticket table as a stateful, year-partitioned Parquet table.
+"""The raw ticket table, split by the year of each row's date.
 
 Jobs here change the table: a full load, the reload of chosen years, and the
-default refresh that decides which years to reload. Reloads are restartable:
-every year goes through a staged batch, a staged copy of every partition it
-will replace, a partition swap, and a commit marker. A restart with the same
-run folder skips committed years and redoes an interrupted one from its
-staged files, so no year is written twice and no half-written year stays
-visible.
+default refresh that decides which years to reload. A year's batch is written
+first and then put in place of the year's old rows in one step. A restart with
+the same run folder skips the years that are in place, so no year is added twice
+and no half-written year is ever seen.
 """
 
 from __future__ import annotations
@@ -21,7 +19,8 @@ from pyspark.sql import types as T
 
 from parkledger.functions.naming import resource_year
 from parkledger.operators.raw import clean_rows, raw_rows, rejected_rows
-from parkledger.plans.storage import path_exists, read_marker, write_marker, write_raw_partitions
+from parkledger.plans import year_table as YT
+from parkledger.plans.storage import path_exists, write_raw_partitions
 from parkledger.schemas import RAW_COLUMNS, RAW_PARTITION, RAW_SCHEMA
 
 LOG = logging.getLogger(__name__)
@@ -53,13 +52,7 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw table with its fixed schema; RawTableMissing when absent."""
     if not path_exists(spark, path):
         raise RawTableMissing(path)
-    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(path)
-
-
-def copy_raw_table(spark: SparkSession, source_path: str, target_path: str) -> None:
-    """Copy a raw table (for jobs that must not change the original)."""
-    table = read_raw_table(spark, source_path)
-    write_raw_partitions(table.select(*RAW_COLUMNS, RAW_PARTITION), target_path, mode="overwrite")
+    return YT.read_years(spark, path, RAW_TABLE_SCHEMA)
 
 
 def write_rejected_rows(lines: DataFrame, path: str) -> None:
@@ -72,21 +65,44 @@ def year_batch(lines: DataFrame, year: int) -> DataFrame:
     return raw_rows(clean_rows(lines.filter(resource_year(F.col("resource_name")) == F.lit(year))))
 
 
+def batch_path(run_dir: str, year: int) -> str:
+    """Where a reload in `run_dir` writes a year's batch, strays included."""
+    return f"{run_dir}/year-{year}/batch"
+
+
 def staged_batch(spark: SparkSession, run_dir: str, year: int) -> DataFrame:
-    """The batch that a reload in `run_dir` staged for a year, strays included."""
-    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(f"{run_dir}/year-{year}/batch")
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(batch_path(run_dir, year))
 
 
-def clear_year(spark: SparkSession, table_path: str, year: int) -> None:
-    """Overwrite a year's partition, if there is one, with no rows.
+def append_rows(spark: SparkSession, table_path: str, rows: DataFrame, stage: str) -> int:
+    """Write raw rows to `stage` and add them to the table. Returns how many; the same `stage` again adds nothing."""
+    done = YT.changes(spark, table_path).get(stage)
+    if done:
+        return done.rows
+    write_raw_partitions(rows, stage, mode="overwrite")
+    count = spark.read.schema(RAW_TABLE_SCHEMA).parquet(stage).count()
+    YT.change_years(spark, table_path, stage, count)
+    return count
 
-    A swap only replaces the partitions that its new rows have, so a batch
-    without rows of its own year would leave the year's old rows.
+
+def replace_year(spark: SparkSession, table_path: str, year: int, batch: DataFrame, stage: str, on_step: Step | None = None) -> int:
+    """Put a batch in place of a year's rows; its rows of other years are added to those. Returns the rows written.
+
+    An empty batch changes nothing. `stage` is where the batch is written; the
+    same folder again means the same step, which is not repeated.
     """
-    partition = f"{table_path}/{RAW_PARTITION}={year}"
-    if path_exists(spark, partition):
-        empty = spark.createDataFrame([], RAW_TABLE_SCHEMA).drop(RAW_PARTITION)
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
+    done = YT.changes(spark, table_path).get(stage)
+    if done:
+        return done.rows
+    notify = on_step or (lambda year, step: None)
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        write_raw_partitions(batch, stage, mode="overwrite")
+    notify(year, "staged")
+    rows = spark.read.schema(RAW_TABLE_SCHEMA).parquet(stage).count()
+    if rows:
+        YT.change_years(spark, table_path, stage, rows, replaced=[year])
+    notify(year, "committed")
+    return rows
 
 
 def reload_years(
@@ -99,48 +115,16 @@ def reload_years(
 ) -> dict[int, int]:
     """Replace each year's rows with a fresh batch; strays are appended to their own years.
 
-    For year y the batch is every cleaned line of a resource named for y.
-    Partition y becomes the batch's y-dated rows; each other year the batch
-    touches keeps its rows and gains the batch's rows of that year. An empty
-    batch changes nothing. Returns rows written per year.
+    For year y the batch is every cleaned line of a resource named for y. Years
+    that no batch touches are neither read nor written. Returns rows written per
+    year.
 
-    `run_dir` holds the run's staged files and commit markers; re-running with
-    the same folder resumes an interrupted run. `on_step(year, step)` is told
-    after each step ('staged', 'prepared', 'swapped', 'committed').
+    `run_dir` holds the run's batches; re-running with the same folder resumes
+    an interrupted run. `on_step(year, step)` is told after each step ('staged',
+    'committed').
     """
     ensure_raw_table(spark, table_path)
-    notify = on_step or (lambda year, step: None)
-    written: dict[int, int] = {}
-    for year in years:
-        year_dir = f"{run_dir}/year-{year}"
-        committed = read_marker(spark, f"{year_dir}/COMMITTED")
-        if committed is not None:
-            written[year] = int(committed)
-            continue
-        stage = f"{year_dir}/batch"
-        if not path_exists(spark, f"{stage}/_SUCCESS"):
-            write_raw_partitions(year_batch(lines, year), stage, mode="overwrite")
-        notify(year, "staged")
-        batch = staged_batch(spark, run_dir, year)
-        summary = batch.groupBy(RAW_PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()
-        rows = sum(r["n"] for r in summary)
-        if rows > 0:
-            prepared = f"{year_dir}/partitions"
-            if not path_exists(spark, f"{prepared}/_SUCCESS"):
-                stray_years = sorted(r[RAW_PARTITION] for r in summary if r[RAW_PARTITION] != year)
-                kept = read_raw_table(spark, table_path).filter(F.col(RAW_PARTITION).isin(stray_years))
-                content = batch.unionByName(kept) if stray_years else batch
-                write_raw_partitions(content, prepared, mode="overwrite")
-            notify(year, "prepared")
-            if all(r[RAW_PARTITION] != year for r in summary):
-                clear_year(spark, table_path, year)
-            replacement = spark.read.schema(RAW_TABLE_SCHEMA).parquet(prepared)
-            write_raw_partitions(replacement, table_path, mode="overwrite", overwrite="dynamic")
-            notify(year, "swapped")
-        write_marker(spark, f"{year_dir}/COMMITTED", str(rows))
-        notify(year, "committed")
-        written[year] = rows
-    return written
+    return {year: replace_year(spark, table_path, year, year_batch(lines, year), batch_path(run_dir, year), on_step) for year in years}
 
 
 def available_years(resources: DataFrame) -> list[int]:

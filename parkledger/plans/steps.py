@@ -22,7 +22,7 @@ from parkledger.plans import raw_table as RT
 from parkledger.plans import refresh as RF
 from parkledger.plans import reports as P
 from parkledger.plans.fact_table import cleaned_arrivals
-from parkledger.plans.loading import private_raw_copy
+from parkledger.plans.loading import private_raw_table
 from parkledger.plans.storage import write_raw_partitions
 from parkledger.plans.warehouse import fresh_warehouse, shared_warehouse
 from parkledger.schemas import RAW_COLUMNS, SOURCE_FIELDS, STAGED_COLUMNS
@@ -144,7 +144,7 @@ def raw_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replace_year(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """Rows written when one year's partition is replaced by a fresh batch."""
-    table = private_raw_copy(spark, source_dir)
+    table = private_raw_table(spark, source_dir)
     written = RT.reload_years(spark, table, ticket_rows(spark, source_dir), [year], new_folder(spark, "replace"))
     return spark.createDataFrame(sorted(written.items()), "year int, rows_written bigint")
 

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [found.getPath().getName() for found in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file whose presence records that a step committed.
 

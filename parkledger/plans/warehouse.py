@@ -26,8 +26,9 @@ from parkledger.operators.raw import dated_rows, raw_rows, typed_rows
 from parkledger.operators.rollup import monthly_rollup, monthly_rollup_by_code
 from parkledger.operators.staging import enrich_tickets, stage_tickets
 from parkledger.plans.fact_table import read_fact_table
-from parkledger.plans.raw_table import RAW_TABLE_SCHEMA
+from parkledger.plans.raw_table import read_raw_table
 from parkledger.plans.storage import spread, write_fact_partitions, write_raw_partitions, write_table
+from parkledger.plans.year_table import start_from
 from parkledger.schemas import MONTHLY_COLUMNS, RAW_COLUMNS
 from parkledger.session import apply_runtime_conf, new_folder
 from parkledger.sources.tables import ticket_rows
@@ -59,7 +60,7 @@ class Warehouse:
             lines = ticket_rows(self.spark, self.source_dir)
             self.load_report = load_raw_table(lines, self.path("raw_tickets"))
             self._built.add("raw")
-        return read_raw(self.spark, self.path("raw_tickets"))
+        return read_raw_table(self.spark, self.path("raw_tickets")).select(*RAW_COLUMNS, "year")
 
     def staged(self) -> DataFrame:
         return stage_tickets(self.raw())
@@ -159,11 +160,6 @@ def load_raw_table(lines: DataFrame, path: str, mode: str = "overwrite") -> dict
     return report
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw table with its columns in order, plus the partition column `year`."""
-    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(path).select(*RAW_COLUMNS, "year")
-
-
 def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The application's warehouse for a source folder, created on first use."""
     apply_runtime_conf(spark)
@@ -177,6 +173,21 @@ def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def fresh_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A private warehouse, for jobs that change the tables they start from."""
+    """A warehouse of its own without tables, for jobs that build them all."""
     apply_runtime_conf(spark)
     return Warehouse(spark, source_dir, new_folder(spark, "warehouse"))
+
+
+def private_warehouse(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
+    """A warehouse that starts with the raw table and the fact as loaded, for jobs that change them.
+
+    It refers to the written rows, so nothing is copied. `tables` limits it to
+    "raw" or "fact".
+    """
+    shared, private = shared_warehouse(spark, source_dir), fresh_warehouse(spark, source_dir)
+    for table, name in {"raw": "raw_tickets", "fact": "fct_parking_tickets"}.items():
+        if table in (tables or ("raw", "fact")):
+            getattr(shared, table)()
+            start_from(spark, shared.path(name), private.path(name))
+            private.mark_built(table)
+    return private

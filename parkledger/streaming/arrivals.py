@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from parkledger.operators.fact import build_fact
 from parkledger.plans.fact_table import high_water, read_fact_table, staged_arrivals
 from parkledger.plans.storage import path_exists, read_marker, write_fact_partitions, write_marker
+from parkledger.plans.year_table import change_years, year_folders
 from parkledger.schemas import FACT_PARTITION, MONEY_SUM_TYPE, SOURCE_FIELDS, STAGED_COLUMNS, TICKET_KEY
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -131,16 +132,15 @@ def merge_into_fact(
 
     The staged rows are written first, then the touched years' new content
     (rows of keys the batch does not carry pass through; for the keys it
-    does, the survivor among old and new rows), then those partitions are
-    swapped in. A repeated merge finds its new content staged and only swaps it
-    in again: the fact may have lost the touched years to a swap that stopped.
+    does, the survivor among old and new rows), which then takes the place of
+    those years. A merge that the fact has already is not repeated.
     """
     notify = on_batch or (lambda e, step: None)
     content_path = f"{stage_dir}/partitions"
     if path_exists(spark, f"{content_path}/_SUCCESS"):
-        content = read_fact_table(spark, content_path)
-        write_fact_partitions(content, fact_path, mode="overwrite", overwrite="dynamic", ranged=False)
-        return sorted(r[0] for r in content.select(FACT_PARTITION).distinct().collect())
+        touched = sorted(year_folders(spark, content_path))
+        change_years(spark, fact_path, content_path, read_fact_table(spark, content_path).count(), replaced=touched)
+        return touched
     rows_path = f"{stage_dir}/rows"
     dated = staged.select(*STAGED_COLUMNS).withColumn(FACT_PARTITION, F.year("infraction_date"))
     dated.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(rows_path)
@@ -158,10 +158,7 @@ def merge_into_fact(
     merged = untouched.select(*decided.columns).unionByName(decided)
     write_fact_partitions(merged, content_path)
     notify(epoch, "staged")
-    # The staged content is already laid out by date range; the swap copies it as it is.
-    write_fact_partitions(
-        read_fact_table(spark, content_path), fact_path, mode="overwrite", overwrite="dynamic", ranged=False
-    )
+    change_years(spark, fact_path, content_path, read_fact_table(spark, content_path).count(), replaced=touched)
     return touched
 
 

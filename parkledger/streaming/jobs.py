@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkledger.plans.fact_table import copy_fact_table, read_fact_table
-from parkledger.plans.warehouse import fresh_warehouse, shared_warehouse
+from parkledger.plans.fact_table import read_fact_table
+from parkledger.plans.warehouse import private_warehouse
 from parkledger.session import new_folder
 from parkledger.streaming.arrivals import ArrivalDedupStream, ArrivalFactStream, ArrivalMonthlyStream
 
@@ -16,12 +16,8 @@ def arrivals_path(source_dir: str) -> str:
 
 
 def private_fact(spark: SparkSession, source_dir: str) -> str:
-    """A private copy of the full-refresh fact for a stream to keep current."""
-    shared = shared_warehouse(spark, source_dir)
-    shared.fact()
-    path = fresh_warehouse(spark, source_dir).path("fct_parking_tickets")
-    copy_fact_table(spark, shared.path("fct_parking_tickets"), path)
-    return path
+    """The full-refresh fact as a table of its own, for a stream to keep current."""
+    return private_warehouse(spark, source_dir).path("fct_parking_tickets")
 
 
 def stream_arrivals_into_fact(spark: SparkSession, source_dir: str) -> DataFrame:

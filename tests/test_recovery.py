@@ -77,7 +77,7 @@ def test_a_reload_with_only_strays_removes_the_years_old_rows(spark, scratch_dir
     strays = frame(spark, [line(2020, "stray", 2019)])
 
     def stop(year, step):
-        if step == "swapped":
+        if step == "committed":
             raise InterruptedError
 
     try:

@@ -108,7 +108,7 @@ def test_incremental_run(spark, scratch_dir):
     # New rows a day before, on and after the fact's last day D = 2024-01-10; the fine of
     # ***2 changes on D.
     new = [_line(2024, "***7", "20240109"), _line(2024, "***2", "20240110", fine="10"), _line(2024, "***8", "20240111")]
-    FT.write_raw_partitions(_raw_rows(spark, new), raw_path, mode="append")
+    RT.append_rows(spark, raw_path, _raw_rows(spark, new), f"{scratch_dir}/new")
     since = FT.high_water(FT.read_fact_table(spark, fact_path))
     assert since == dt.date(2024, 1, 10)
     batch = FT.keyed_batch(RT.read_raw_table(spark, raw_path), since)
