@@ -68,6 +68,33 @@ def upsert_by_ticket_id(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS))
 
 
+#: Fields of a ticket that a later publication may change.
+CORRECTED_FIELDS = ["infraction_description", "set_fine_amount", "location1", "officer_tag_number", "province"]
+
+
+def fact_drift(full: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per year of the `full` fact, how the `kept` one differs: missing tickets and tickets with other fields.
+
+    Both facts hold each ticket key once, so one grouping by key puts the two
+    versions of a ticket side by side; NULLs in keys and fields are equal.
+    """
+
+    def side(fact: DataFrame, name: str, other: str) -> DataFrame:
+        version = F.struct(*CORRECTED_FIELDS)
+        return fact.select(*TICKET_KEY, version.alias(name), F.when(F.lit(False), version).alias(other))
+
+    both = side(full, "now", "before").unionByName(side(kept, "before", "now"))
+    tickets = both.groupBy(*TICKET_KEY).agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    in_full, in_kept = F.col("now").isNotNull(), F.col("before").isNotNull()
+    years = tickets.groupBy(F.year("infraction_date").alias("infraction_year")).agg(
+        F.count_if(in_full).alias("full_rows"),
+        F.count_if(in_kept).alias("kept_rows"),
+        F.count_if(in_full & ~in_kept).alias("missing_rows"),
+        F.count_if(in_full & in_kept & ~F.col("now").eqNullSafe(F.col("before"))).alias("changed_rows"),
+    )
+    return years.filter("full_rows > 0")
+
+
 # ----- reference SQL (DuckDB) -------------------------------------------------------
 # Deduplication and keys over a relation named `enriched` (see ENRICHED_TICKETS_SQL).
 FACT_TICKETS_SQL = """

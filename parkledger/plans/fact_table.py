@@ -20,10 +20,14 @@ from parkledger.operators.raw import clean_rows, raw_rows
 from parkledger.operators.staging import enrich_tickets, stage_tickets
 from parkledger.plans import year_table as YT
 from parkledger.plans.raw_table import RAW_TABLE_SCHEMA, append_rows, read_raw_table
-from parkledger.plans.storage import write_fact_partitions
+from parkledger.plans.storage import path_exists, write_fact_partitions
 from parkledger.schemas import FACT_COLUMNS, FACT_PARTITION, RAW_PARTITION
 
 
+#: Where an incremental run keeps the raw rows it adds, below its own folder.
+ADDED_ROWS = "/arrivals"
+
+
 def fact_schema(spark: SparkSession) -> T.StructType:
     """The fact table's fixed schema, so that a table without rows can be read too."""
     return build_fact(stage_tickets(spark.createDataFrame([], RAW_TABLE_SCHEMA))).schema
@@ -85,7 +89,9 @@ def _upsert(spark: SparkSession, fact_path: str, batch: DataFrame, stage_dir: st
 
 
 def replace_fact_years(spark: SparkSession, fact_path: str, content: DataFrame, years: list[int], stage: str) -> None:
-    """Write the new content of some years to `stage` and put it in their place."""
+    """Write the new content of some years to `stage` and put it in their place; once only for each `stage`."""
+    if stage in YT.changes(spark, fact_path):
+        return
     write_fact_partitions(content, stage)
     YT.change_years(spark, fact_path, stage, read_fact_table(spark, stage).count(), replaced=years)
 
@@ -127,6 +133,34 @@ def apply_batches(
     return log
 
 
+def apply_new_arrivals(spark: SparkSession, raw_path: str, fact_path: str, arrivals: DataFrame, run_dir: str) -> int:
+    """One incremental run over all arrivals that no earlier run has added. Returns how many those are.
+
+    The new lines are kept in `run_dir` and their cleaned rows appended to the
+    raw table. The table's list of changes thus also says which arrivals it has.
+    Raw rows dated on or after the fact's latest date are then deduplicated,
+    keyed and upserted. A run that stopped is finished by the next one; with
+    nothing new and nothing to finish, both tables stay as they are.
+    """
+    added = [name.removesuffix(ADDED_ROWS) for name in YT.changes(spark, raw_path) if name.endswith(ADDED_ROWS)]
+    if not path_exists(spark, f"{run_dir}/lines/_SUCCESS"):
+        fresh = arrivals
+        if added:
+            known = spark.read.schema("arrival_id long").parquet(*[f"{run}/lines" for run in added])
+            fresh = arrivals.join(known, "arrival_id", "left_anti").select(*arrivals.columns)
+        fresh.write.mode("overwrite").parquet(f"{run_dir}/lines")
+    lines = spark.read.schema(arrivals.schema).parquet(f"{run_dir}/lines")
+    count = lines.count()
+    finished = YT.changes(spark, fact_path)
+    if not count and all(f"{run}/upsert/partitions" in finished for run in added):
+        return 0
+    since = high_water(read_fact_table(spark, fact_path))
+    if count:
+        append_rows(spark, raw_path, cleaned_arrivals(lines), f"{run_dir}{ADDED_ROWS}")
+    upsert_batch(spark, fact_path, keyed_batch(read_raw_table(spark, raw_path), since), f"{run_dir}/upsert")
+    return count
+
+
 def staged_arrivals(arrivals: DataFrame) -> DataFrame:
     """Arrival lines cleaned and staged, with arrival id, batch and arrival time in front."""
     carried = ["arrival_id", "batch_id", "arrived_at"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkledger.operators.fact import build_fact, fact_drift
 from parkledger.plans import fact_table as FT
 from parkledger.plans import raw_table as RT
 from parkledger.plans.warehouse import private_warehouse, shared_warehouse
@@ -53,3 +54,11 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     if since is None:
         late = late.limit(0)
     return late.select("arrival_id", "batch_id", "arrived_at", *STAGED_COLUMNS)
+
+
+def full_refresh_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, what a full refresh would change in the fact that incremental runs keep."""
+    kept = private_warehouse(spark, source_dir)
+    raw_path, fact_path = kept.path("raw_tickets"), kept.path("fct_parking_tickets")
+    FT.apply_new_arrivals(spark, raw_path, fact_path, ticket_arrivals(spark, source_dir), new_folder(spark, "incremental-run"))
+    return fact_drift(build_fact(kept.staged()), kept.fact())

@@ -11,6 +11,7 @@ from parkledger.functions.naming import resource_year
 from parkledger.operators.raw import stray_rows as stray_groups
 from parkledger.plans import raw_table as RT
 from parkledger.plans.warehouse import private_warehouse, shared_warehouse
+from parkledger.plans.year_table import undo_change
 from parkledger.schemas import RAW_COLUMNS
 from parkledger.session import new_folder
 from parkledger.sources.tables import portal_resources, ticket_rows
@@ -96,6 +97,23 @@ def reload_years(spark: SparkSession, source_dir: str, years: list[int] | None =
     return RT.read_raw_table(spark, table).select(*RAW_COLUMNS)
 
 
+def undo_year_reload(spark: SparkSession, source_dir: str, years: list[int] | None = None, undo: int = 2023) -> DataFrame:
+    """The raw table after years (default 2019 and 2023) are reloaded and one of them is taken back.
+
+    The batch of the year to undo stands for a truncated file: it ends on 30
+    June. Undoing needs no source files: the year's old rows are still there,
+    and what the batch added to other years goes with it.
+    """
+    table, run_dir = private_raw_table(spark, source_dir), new_folder(spark, "reload")
+    for year in sorted([2019, 2023] if years is None else years):
+        batch = RT.year_batch(ticket_rows(spark, source_dir), year)
+        if year == undo:
+            batch = batch.filter(F.col("date_of_infraction") < F.lit(dt.date(year, 7, 1)))
+        RT.replace_year(spark, table, year, batch, RT.batch_path(run_dir, year))
+    undo_change(spark, table, RT.batch_path(run_dir, undo))
+    return RT.read_raw_table(spark, table).select(*RAW_COLUMNS)
+
+
 def stray_reload_growth(spark: SparkSession, source_dir: str, years: list[int] | None = None, runs: int = 3) -> DataFrame:
     """How the raw table grows when the same years (default 2019 and 2023) are reloaded again and again.
 

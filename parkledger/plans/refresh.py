@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from parkledger.operators import quality as Q
 from parkledger.operators import reports as R
-from parkledger.plans.warehouse import Warehouse, fresh_warehouse, shared_warehouse
+from parkledger.plans.fact_table import apply_new_arrivals
+from parkledger.plans.warehouse import Warehouse, fresh_warehouse, private_warehouse, shared_warehouse
 from parkledger.schemas import BUCKETS
+from parkledger.session import new_folder
 from parkledger.sources import extracts as X
+from parkledger.sources.tables import ticket_arrivals
 
 MART_TABLES = ["dim_infraction_codes", "dim_locations", "monthly_rollup", "top_streets"]
 
@@ -150,11 +153,11 @@ def rebuild_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rebuild_marts_in(wh), "table_name string, row_count bigint")
 
 
-def monthly_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load, rebuild, check and export in one run; the run's monthly trend."""
-    wh = fresh_warehouse(spark, source_dir)
-    wh.raw()
-    wh.fact()
+def publish(wh: Warehouse) -> DataFrame:
+    """Rebuild the marts, check all models and export the extracts; the exported monthly trend.
+
+    A failed check is recorded and does not stop the export.
+    """
     staged_view = wh.staged()
     staged_view.createOrReplaceTempView("stg_parking_tickets")
     wh.enriched().createOrReplaceTempView("int_tickets_enriched")
@@ -170,4 +173,28 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     Q.run_quality_checks(models).write.mode("overwrite").parquet(wh.path("check_outcomes"))
     export_to(wh, wh.path("extracts"))
-    return X.read_extract(spark, wh.path("extracts"), "monthly_trend")
+    return X.read_extract(wh.spark, wh.path("extracts"), "monthly_trend")
+
+
+def monthly_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, rebuild, check and export in one run; the run's monthly trend."""
+    wh = fresh_warehouse(spark, source_dir)
+    wh.raw()
+    wh.fact()
+    return publish(wh)
+
+
+def incremental_run(wh: Warehouse, arrivals: DataFrame, run_dir: str) -> DataFrame:
+    """Add arrivals that are new to the warehouse, update its fact and publish; the run's monthly trend.
+
+    Arrivals dated before the fact's latest date reach the dimensions and top
+    streets, which count all staged rows, but not the fact.
+    """
+    apply_new_arrivals(wh.spark, wh.path("raw_tickets"), wh.path("fct_parking_tickets"), arrivals, run_dir)
+    return publish(wh)
+
+
+def incremental_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The normal monthly run on top of a full refresh, with all delivered arrivals."""
+    wh = private_warehouse(spark, source_dir)
+    return incremental_run(wh, ticket_arrivals(spark, source_dir), new_folder(spark, "incremental-run"))

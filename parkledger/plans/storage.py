@@ -46,10 +46,15 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    """The marker's text, None if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
         return None
-    row = spark.read.text(path, wholetext=True).first()
-    return row[0] if row else ""
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def spread(df: DataFrame) -> DataFrame:
