@@ -20,30 +20,44 @@ MART_TABLES = ["dim_infraction_codes", "dim_locations", "monthly_rollup", "top_s
 
 
 def extract_frames(wh: Warehouse) -> dict[str, DataFrame]:
-    """The ten report extracts, each in its file order."""
+    """The ten report extracts, with any further columns that their order needs."""
     monthly = wh.monthly()
     codes = wh.dim_infraction_codes()
     fact = wh.fact()
-    bucket_rank = F.array_position(F.array(*[F.lit(b) for b in BUCKETS]), F.col("bucket"))
-    ranked_violations = R.violations_ranked(codes).orderBy(F.desc("total_tickets"), "infraction_code")
     return {
         "kpi_summary": R.kpi_summary(monthly, codes),
-        "annual_trend": R.annual_trend(monthly).orderBy("year"),
-        "monthly_trend": R.monthly_trend(monthly).orderBy("year", "month"),
-        "monthly_seasonality": R.monthly_seasonality(monthly).orderBy("month"),
-        "time_of_day_split": R.time_of_day_split(monthly).orderBy(bucket_rank).select("bucket", "tickets"),
-        "violations": ranked_violations.select(*R.VIOLATION_COLUMNS),
-        "fine_distribution": R.fine_distribution(fact).orderBy("set_fine_amount"),
-        "hour_day_heatmap": R.hour_day_heatmap(fact).orderBy("day_of_week_num", "infraction_hour"),
-        "day_of_week": R.day_of_week(fact).orderBy("day_of_week_num"),
-        "top_streets": wh.top_streets().orderBy(F.desc("ticket_count"), "street_address"),
+        "annual_trend": R.annual_trend(monthly),
+        "monthly_trend": R.monthly_trend(monthly),
+        "monthly_seasonality": R.monthly_seasonality(monthly),
+        "time_of_day_split": R.time_of_day_split(monthly),
+        "violations": R.violations_ranked(codes),
+        "fine_distribution": R.fine_distribution(fact),
+        "hour_day_heatmap": R.hour_day_heatmap(fact),
+        "day_of_week": R.day_of_week(fact),
+        "top_streets": wh.top_streets(),
+    }
+
+
+def extract_order() -> dict[str, list]:
+    """Order of the lines in each extract."""
+    return {
+        "kpi_summary": ["total_tickets"],
+        "annual_trend": ["year"],
+        "monthly_trend": ["year", "month"],
+        "monthly_seasonality": ["month"],
+        "time_of_day_split": [F.array_position(F.array(*[F.lit(b) for b in BUCKETS]), F.col("bucket"))],
+        "violations": [F.desc("total_tickets"), "infraction_code"],
+        "fine_distribution": ["set_fine_amount"],
+        "hour_day_heatmap": ["day_of_week_num", "infraction_hour"],
+        "day_of_week": ["day_of_week_num"],
+        "top_streets": [F.desc("ticket_count"), "street_address"],
     }
 
 
 def export_to(wh: Warehouse, folder: str) -> list[tuple[str, int]]:
     """Write the ten extracts into `folder`; return (extract, data lines) per file."""
-    scratch = wh.path("extract_scratch")
-    return [(name, X.write_single_csv(df, folder, name, scratch)) for name, df in extract_frames(wh).items()]
+    scratch, order = wh.path("extract_scratch"), extract_order()
+    return [(name, X.write_single_csv(df, order[name], folder, name, scratch)) for name, df in extract_frames(wh).items()]
 
 
 def export_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,20 +68,11 @@ def export_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read the nine dashboard extracts back with types and short names; one row per extract."""
+    """Export the extracts and read the values of the nine dashboard ones back, one row per line and field."""
     wh = shared_warehouse(spark, source_dir)
     folder = wh.path("extracts")
     export_to(wh, folder)
-    frames = []
-    for name, short in X.DASHBOARD_NAMES.items():
-        view = X.dashboard_view(spark, folder, name)
-        fields = ",".join(view.columns)
-        frames.append(
-            view.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(short).alias("dataset"), F.lit(name).alias("extract"), F.lit(fields).alias("fields"), "rows"
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return X.extract_values(spark, folder)
 
 
 def extract_identities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def csv_quote_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each file's header after trimming, lower-casing and '_' for spaces."""
     parts = _parts(spark, source_dir).filter(F.col("header").isNotNull())
-    return parts.select("file_id", "member", F.split("header", ",").alias("columns"))
+    return parts.select("file_id", "member", F.col("header").alias("columns"))
 
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,14 +71,6 @@ def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.select("source_year", *SOURCE_FIELDS)
 
 
-def union_parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per year: how many files or members and lines its combined frame holds."""
-    parts = _parts(spark, source_dir).filter(F.col("source_year").isNotNull() & F.col("encoding").isNotNull())
-    return parts.groupBy("source_year").agg(
-        F.count(F.lit(1)).alias("parts"), F.sum("data_lines").cast("bigint").alias("lines")
-    )
-
-
 # ----- cleaning rules ---------------------------------------------------------------------
 def parse_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source line's date text and the date it parses to (NULL when invalid)."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> int:
-    """Write `df` (already ordered) as `<folder>/<name>.csv` with a header; return its rows.
+def write_single_csv(df: DataFrame, order: list[str | Column], folder: str, name: str, scratch: str) -> int:
+    """Write the extract's columns of `df` in the given order as `<folder>/<name>.csv` with a header; return its rows.
 
     Spark writes the one-partition result into a fresh scratch folder; the
     part file is then copied over the target name, replacing an earlier file.
@@ -19,10 +21,15 @@ def write_single_csv(df: DataFrame, folder: str, name: str, scratch: str) -> int
     spark = df.sparkSession
     tmp = f"{scratch}/{name}-{uuid.uuid4().hex[:8]}"
     written = Observation(f"extract_{name}")
+    columns = [part.split()[0] for part in re.split(r",\s+", EXTRACT_SCHEMAS[name])]
     (
         df.observe(written, F.count(F.lit(1)).alias("rows"))
         .coalesce(1)
+        .sortWithinPartitions(*order)
+        .select(*columns)
         .write.mode("overwrite")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -60,12 +67,17 @@ EXTRACT_SCHEMAS = {
 }
 
 
+#: What the reader takes an empty field for, so that it differs from quoted empty text.
+ABSENT = "\x1eabsent\x1e"
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return (
         spark.read.schema(EXTRACT_SCHEMAS[name])
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", ABSENT)
         .csv(f"{folder}/{name}.csv")
     )
 
@@ -128,3 +140,29 @@ DASHBOARD_NAMES = {
     "monthly_seasonality": "seasonality",
     "time_of_day_split": "time_of_day",
 }
+
+#: Short fields that hold text; all others hold numbers.
+TEXT_FIELDS = {("violations", "desc"), ("violations", "first"), ("violations", "last"), ("dow", "day"), ("time_of_day", "bucket")}
+
+
+def extract_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of the nine dashboard extracts: dataset, line (from 1), field, and text_value or number_value.
+
+    An extract is one small file, which a single task reads in order, so the
+    place of a row is the number of its line.
+    """
+    parts = []
+    for name, short in DASHBOARD_NAMES.items():
+        view = dashboard_view(spark, folder, name)
+        text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+        values = [
+            F.struct(
+                F.lit(field).alias("field"),
+                (F.col(field) if (short, field) in TEXT_FIELDS else text).alias("text_value"),
+                (number if (short, field) in TEXT_FIELDS else F.col(field).cast("double")).alias("number_value"),
+            )
+            for field in view.columns
+        ]
+        lines = view.select(F.lit(short).alias("dataset"), (F.monotonically_increasing_id() + 1).alias("line"), F.array(*values).alias("values"))
+        parts.append(lines.select("dataset", "line", F.inline("values")))
+    return reduce(DataFrame.unionByName, parts)

@@ -27,10 +27,10 @@ def test_export_round_trip(spark, folder):
     counts = {r["extract"]: r["rows"] for r in RF.export_extracts(spark, folder).collect()}
     assert len(counts) == 10
     wh = shared_warehouse(spark, folder)
-    frames = RF.extract_frames(wh)
+    frames, order = RF.extract_frames(wh), RF.extract_order()
     for name, df in frames.items():
         back = X.read_extract(spark, wh.path("extracts"), name)
-        assert back.collect() == df.collect(), name
+        assert back.collect() == df.orderBy(*order[name]).select(*back.columns).collect(), name
         assert counts[name] == df.count()
 
 
@@ -107,8 +107,24 @@ def test_search_ignores_case(spark, folder):
     assert P.violation_search(spark, folder, "").count() == P.violations(spark, folder).count()
 
 
-def test_read_extracts_short_names(spark, folder):
-    rows = {r["dataset"]: r for r in RF.read_extracts(spark, folder).collect()}
-    assert set(rows) == set(X.DASHBOARD_NAMES.values())
-    assert rows["kpi"]["fields"] == "total_tickets,total_revenue,avg_fine,violation_types"
-    assert rows["violations"]["rows"] == P.violations(spark, folder).count()
+def test_extract_values_are_the_exported_ones(spark, folder):
+    found = {(r["dataset"], r["line"], r["field"]): (r["text_value"], r["number_value"]) for r in RF.read_extracts(spark, folder).collect()}
+    assert {dataset for dataset, _, _ in found} == set(X.DASHBOARD_NAMES.values())
+    violations = RF.extract_frames(shared_warehouse(spark, folder))["violations"].orderBy(*RF.extract_order()["violations"]).collect()
+    assert max(line for dataset, line, _ in found if dataset == "violations") == len(violations)
+    for line, row in enumerate(violations, 1):
+        assert found["violations", line, "desc"] == (row["infraction_description"], None)
+        fine = row["standard_fine_amount"]
+        assert found["violations", line, "fine"] == (None, None if fine is None else float(fine))
+        assert found["violations", line, "first"] == (str(row["first_seen_date"].year), None)
+    kpi = P.kpi_summary(spark, folder).first()
+    assert found["kpi", 1, "total_revenue"] == (None, float(kpi["total_revenue_cad"]))
+    assert {found["dow", line, "day"][0] for line in range(1, 8)} == {"Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"}
+
+
+def test_text_comes_back_as_it_was_exported(spark, scratch_dir):
+    # Made up: white space, quotes, line breaks, commas and empty text in one column.
+    texts = ["  outer  ", 'a "b", c', "two\nlines", "two\r\nlines", "", "\\", '"', None]
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "street_address string, ticket_count long")
+    assert X.write_single_csv(rows.repartition(4), ["ticket_count"], scratch_dir, "top_streets", f"{scratch_dir}/scratch") == len(texts)
+    assert [r["street_address"] for r in X.read_extract(spark, scratch_dir, "top_streets").collect()] == texts

@@ -178,3 +178,71 @@ def test_summary_agrees_with_ingest_on_real_files(spark, data_dir):
     ok_years = {r["year"] for r in summary if r["status"] == "ok"}
     lines = sum(r["data_lines"] for r in manifest if r["source_year"] in ok_years)
     assert lines == sum(r["rows_written"] + r["dropped_undated"] for r in summary if r["status"] == "ok")
+
+
+def test_a_year_replaces_itself_and_a_failed_one_keeps_its_rows(spark, landed_dir, scratch_dir):
+    from parkledger.operators.raw import clean_rows, raw_rows
+    from parkledger.plans.raw_table import append_rows, ensure_raw_table, read_raw_table
+
+    table = f"{scratch_dir}/raw"
+    old = [(f"old{year}", f"{year}0303") for year in (2013, 2016, 2017, 2021)]
+    ensure_raw_table(spark, table)
+    append_rows(spark, table, raw_rows(clean_rows(spark.createDataFrame(old, "tag_number_masked string, date_of_infraction string"))), f"{scratch_dir}/old")
+    parsed = G.parsed_landing(spark, landed_dir)
+    report = {r["year"]: r for r in G.load_years(spark, parsed, table, f"{scratch_dir}/run").collect()}
+    assert {y: (r["status"], r["rows_written"]) for y, r in report.items()} == {
+        2013: ("error", 0), 2014: ("skipped", 0), 2015: ("ok", 2), 2016: ("error", 0),
+        2017: ("ok", 3), 2018: ("ok", 1), 2019: ("ok", 2), 2020: ("ok", 1), 2021: ("ok", 6),
+    }
+    assert report[2016]["reason"] == G.UNREADABLE and report[2013]["reason"] == G.UNDATED
+    assert all(r["run_failed"] for r in report.values())
+    tags = [r["tag_number_masked"] for r in read_raw_table(spark, table).filter("year in (2013, 2016, 2017, 2021)").collect()]
+    assert {t for t in tags if t.startswith("old")} == {"old2013", "old2016"}
+    assert len(tags) == 2 + 3 + 6
+    again = G.load_years(spark, parsed, table, f"{scratch_dir}/run").collect()
+    assert {r["year"]: r for r in again} == report
+    assert read_raw_table(spark, table).count() == 2 + 15
+
+
+def test_a_real_folder_loads_like_the_table_of_files(spark, landed_dir, scratch_dir):
+    from pathlib import Path
+
+    from parkledger.plans.raw_table import read_raw_table
+
+    for resource, path, _, content in FILES:
+        # Without a format column, the name has to say that a file is an archive.
+        target = Path(scratch_dir, "landing", resource, path.replace("/", "-"))
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    table = f"{scratch_dir}/raw"
+    report = G.load_landed_folder(spark, f"{scratch_dir}/landing", table, f"{scratch_dir}/run", years=[2015, 2016, 2017, 2021, 2099])
+    assert {r["year"]: r["status"] for r in report.collect()} == {2015: "ok", 2016: "error", 2017: "ok", 2021: "ok", 2099: "error"}
+    whole = G.ingest_landed_files(spark, landed_dir).filter("year(date_of_infraction) in (2015, 2017, 2021)").drop("loaded_at")
+    assert sorted(map(str, read_raw_table(spark, table).select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_files_of_a_year_combine_by_column_name(spark, scratch_dir):
+    # Made up: one header with further columns, one without, and a damaged archive in another year.
+    files = [
+        ("parking-tickets-2021", "a.csv", "Ward Note,province,Zone, x \nN/A, ON ,Z1\n,QC,\n\nshort\n".replace(", x ", "")),
+        ("parking-tickets-2021", "b.csv", 'Province,"Tag Number Masked","a,b"\nON,***1,c\n'),
+        ("parking-tickets-2022", "c.zip", "no archive"),
+        ("parking-tickets-2022", "d.csv", "province\nON\n"),
+        ("readme", "e.csv", "province\nON\n"),
+    ]
+    rows = [(i, r, p, None, dt.datetime(2024, 1, 1), len(c), bytearray(c.encode())) for i, (r, p, c) in enumerate(files)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/landed_files.parquet")
+    found = G.combine_year_files(spark, scratch_dir)
+    assert found.columns[-4:] == ["province", "ward_note", "a,b", "zone"]
+    cells = sorted(map(str, (tuple(r) for r in found.select("source_year", "file_id", "tag_number_masked", "province", "ward_note", "`a,b`", "zone").collect())))
+    assert cells == sorted(map(str, [
+        (2021, 0, None, " ON ", "N/A", None, "Z1"), (2021, 0, None, "QC", None, None, None),
+        (2021, 0, None, None, "short", None, None), (2021, 1, "***1", "ON", None, "c", None),
+    ]))
+
+
+def test_headers_keep_their_names_apart(spark, landed_dir):
+    from parkledger.plans.steps import normalize_headers
+
+    headers = {r["file_id"]: r["columns"] for r in normalize_headers(spark, landed_dir).collect() if r["member"] is None}
+    assert headers[_file_id("landing/g/two.csv")] == ["province", "date_of_infraction", "tag_number_masked"]
