@@ -36,7 +36,7 @@ _FACTORS, _SHIFTS = _DRAWS[0] | np.uint32(1), _DRAWS[1]
 
 
 def signature(text: bytes) -> np.ndarray:
-    """The smallest value of each permutation over the text's shingles.
+    """The low 16 bits of the smallest value of each permutation over the text's shingles.
 
     A text shorter than a shingle is padded to one, so an empty text has a
     signature of its own.
@@ -49,16 +49,11 @@ def signature(text: bytes) -> np.ndarray:
         permuted = _FACTORS * values
         permuted += _SHIFTS
         np.minimum(least, permuted.min(axis=1), out=least)
-    return least
-
-
-def written(signature_: np.ndarray) -> str:
-    """A signature as text: the low 16 bits of each value in hex."""
-    return signature_.astype(">u2").tobytes().hex()
+    return least.astype(">u2")
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of permutations on which two signatures agree."""
+    """Share of permutations on which two fingerprints agree."""
     return float(np.mean(a == b))
 
 
@@ -96,15 +91,8 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
     return numbered.unionByName(tails)
 
 
-def fingerprinted(docs: DataFrame) -> DataFrame:
-    """Fingerprint each document and its edited text, which ends with the start of the next document.
-
-    The next document is the one with the next larger doc_id; after the last
-    comes the first. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next and text_code (a 64-bit hash of
-    the text). A null text counts as empty; a null doc_id sorts before all
-    others; rows with equal ids follow each other by text.
-    """
+def packed_fingerprints(docs: DataFrame) -> DataFrame:
+    """The same as fingerprinted, with digest and fingerprints as bytes."""
     prepare_workers()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,24 +101,42 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
             rows = []
             for run, tail, doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 raw = text.encode()
-                own, code = signature(raw), int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), signed=True)
+                own, codes = signature(raw), np.frombuffer(hashlib.blake2b(raw, digest_size=16).digest(), np.int64).tolist()
                 if kept and kept[0] == run:
-                    _, previous_id, previous, previous_own, previous_code = kept
+                    _, previous_id, previous, previous_own, previous_codes = kept
                     changed = edited(previous, text)
                     data = changed.encode()
                     other = signature(data) if changed != previous else previous_own
-                    sha = hashlib.sha256(data).hexdigest()
-                    rows.append((previous_id, len(previous), sha, written(previous_own), written(other), likeness(previous_own, other), likeness(previous_own, own), previous_code))
-                kept = None if tail else (run, doc_id, text, own, code)
+                    sha = hashlib.sha256(data).digest()
+                    prints = previous_own.tobytes(), other.tobytes(), likeness(previous_own, other), likeness(previous_own, own)
+                    rows.append((previous_id, len(previous), sha, *prints, *previous_codes))
+                kept = None if tail else (run, doc_id, text, own, codes)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * len(types), types, strict=True)], names)
 
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "text_code"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "text_code", "text_check"]
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
     runs = _sorted_runs(docs).repartition("run").sortWithinPartitions("run", "tail", F.col("doc_id").asc_nulls_first(), "text")
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, text_code long"
+    schema = "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double, text_code long, text_check long"
     return runs.mapInArrow(compare, schema)
 
 
+def in_hex(prints: DataFrame) -> DataFrame:
+    """Write digest and fingerprints in hex."""
+    return prints.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
+
+
+def fingerprinted(docs: DataFrame) -> DataFrame:
+    """Fingerprint each document and its edited text, which ends with the start of the next document.
+
+    The next document is the one with the next larger doc_id; after the last
+    comes the first. Returns doc_id, n_chars, edited_sha256, fingerprint,
+    edited_fingerprint, near_edited, near_next, text_code and text_check (two
+    64-bit hashes of the text). A null text counts as empty; a null doc_id sorts
+    before all others; rows with equal ids follow each other by text.
+    """
+    return in_hex(packed_fingerprints(docs))
+
+
 def with_like_documents(prints: DataFrame, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Add like_id to the fingerprints of `docs`: the smallest doc_id reachable over links between like documents, itself included.
 
@@ -139,17 +145,17 @@ def with_like_documents(prints: DataFrame, docs: DataFrame, words: int = 5, perc
     100. Only one of all equal texts is compared with others. A row with a null
     doc_id forms no links, and has the like_id of its equals, if any.
     """
-    classes = stored(prints.filter("doc_id is not null").groupBy("text_code", "fingerprint").agg(F.min("doc_id").alias("doc_id")), "classes")
+    classes = stored(prints.filter("doc_id is not null").groupBy("text_code", "text_check").agg(F.min("doc_id").alias("doc_id")), "classes")
     bands = [F.xxhash64(F.lit(i), F.slice("signature", i * BAND + 1, BAND)) for i in range(BANDS)]
     sketched = sketches(docs, words, BANDS * BAND // (2 * TUPLE)).filter("n_shingles > 0")
     keys = stored(sketched.select("doc_id", F.array(*bands).alias("keys")).join(classes, "doc_id", "left_semi"), "bands")
     groups = groups_under_keys(keys.select("doc_id", F.explode("keys").alias("key")), docs, words, percent)
     ends = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    ends = ends.select("text_code", "fingerprint", F.coalesce("component", "doc_id").alias("like_id"))
-    return prints.join(ends, ["text_code", "fingerprint"], "left").select(*prints.columns, "like_id")
+    ends = ends.select("text_code", "text_check", F.coalesce("component", "doc_id").alias("like_id"))
+    return prints.join(ends, ["text_code", "text_check"], "left").select(*prints.columns, "like_id")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint every document, measure how the fingerprint follows an edit, and link like documents."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    return with_like_documents(stored(fingerprinted(docs), "fingerprints"), docs)
+    return in_hex(with_like_documents(stored(packed_fingerprints(docs), "fingerprints"), docs))

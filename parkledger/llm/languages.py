@@ -12,6 +12,7 @@ on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,14 @@ from pyspark.sql import functions as F
 from parkledger.llm.runtime import prepare_workers
 from parkledger.llm.text_arrays import slices
 
+LOG = logging.getLogger(__name__)
+
 WINDOW = 128
 WIDTHS, FILTERS = (2, 3, 4), 16
 #: Labelled texts to learn from at most, for each language.
 SAMPLE = 400
+#: Windows to learn from at most, for each text.
+WINDOWS = 64
 UNDETERMINED = "und"
 
 #: Bytes as the network sees them: letters of either case alike, digits alike, other ASCII signs alike.
@@ -103,12 +108,20 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return windows.reshape(-1, WINDOW), counts
 
 
+def drawn_windows(text: Column, most: int = WINDOWS) -> Column:
+    """The text, or `most` of its windows if it has more. They are drawn by hash from the whole text and stay in order."""
+    places = F.sequence(F.lit(0), F.greatest(F.ceil(F.length(text) / WINDOW), F.lit(1)).cast("int") - 1)
+    drawn = F.slice(F.array_sort(F.transform(places, lambda i: F.struct(F.xxhash64(i).alias("draw"), i.alias("place")))), 1, most)
+    kept = F.transform(F.array_sort(F.transform(drawn, lambda d: d["place"])), lambda i: F.substring(text, i * WINDOW + 1, F.lit(WINDOW)))
+    return F.when(F.length(text) <= most * WINDOW, text).otherwise(F.array_join(kept, ""))
+
+
 def trained_network(labelled: DataFrame, sample: int = SAMPLE) -> Network | None:
     """A network trained on up to `sample` texts of each language; None without labelled texts.
 
     The texts are those with the smallest hashes, so the same table always
-    gives the same sample. Only the sample, cut to its first 64 windows a text,
-    reaches the driver.
+    gives the same sample. Only the sample reaches the driver, with at most
+    WINDOWS windows of each text.
     """
     known = labelled.filter("lang is not null and length(text) > 0")
     draw = F.xxhash64("text")
@@ -118,7 +131,7 @@ def trained_network(labelled: DataFrame, sample: int = SAMPLE) -> Network | None
     # Thin out by hash before ranking, so that the window sorts a few samples' worth of texts. Copies share a hash, so they do not count.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * sample / n))])
     texts = known.filter(F.pmod(draw, F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
-    texts = texts.select("lang", draw.alias("draw"), F.substring("text", 1, 64 * WINDOW).alias("text")).dropDuplicates(["lang", "draw"])
+    texts = texts.select("lang", draw.alias("draw"), drawn_windows(F.col("text")).alias("text")).dropDuplicates(["lang", "draw"])
     ranked = texts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).filter(F.col("rank") <= sample)
     rows = sorted(ranked.select("lang", "draw", "text").collect())
     languages = sorted({r.lang for r in rows})
@@ -186,10 +199,16 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = 0.4) -> DataFrame:
-    """The documents whose language is recognised with at least this score; all columns stay."""
-    predict = predictor(docs.sparkSession, trained_network(docs.filter(learnable(docs))))
-    found = predict(F.col("text"))
-    return docs.withColumn("_found", found).filter((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least)).drop("_found")
+    """The documents whose language is recognised with at least this score; all columns stay.
+
+    Without any labelled document there is no language to know, and all stay.
+    """
+    network = trained_network(docs.filter(learnable(docs)))
+    if network is None:
+        LOG.warning("no document has a language label; all documents stay")
+        return docs
+    found = predictor(docs.sparkSession, network)(F.col("text"))
+    return docs.filter(F.exists(F.array(found), lambda f: (f["lang"] != UNDETERMINED) & (f["score"] >= least)))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.llm.runtime import prepare_workers
+from parkledger.llm.runtime import prepare_workers, stored
 from parkledger.llm.text_arrays import mix, slices
 
 #: Bytes of a probe and of a gram, and edits allowed in a probe.
@@ -221,24 +221,32 @@ def _finder(items: Broadcast) -> Callable[[str], Column]:
     return leaks
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
-    """Add `column`: the benchmark items that a document holds a passage of, as array<struct<item_id, edits>>.
-
-    The benchmark is the query set of the search. It is broadcast in passes of
-    bounded size, each over all documents. A null or empty text has no leaks; a
-    null or short benchmark text (under 12 letters and digits) matches nothing.
-    All columns and rows of `docs` stay; a column named like `column` is replaced.
-    """
+def _searches(benchmark: DataFrame) -> Iterator[tuple[Column, bool]]:
+    """The search for each part of the benchmark, and whether more follow. A part is broadcast when it is asked for."""
     prepare_workers()
-    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), caseless(F.col("text")).alias("text")).filter("text is not null and item_id is not null")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = total // PASS_CHARACTERS + 1
-    found = []
     for number in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        found.append(_finder(spark.sparkContext.broadcast(make_items([tuple(r) for r in rows])))(caseless(F.col("text"))))
-    return docs.withColumn(column, found[0] if passes == 1 else F.concat(*found))
+        part = benchmark.sparkSession.sparkContext.broadcast(make_items([tuple(r) for r in rows]))
+        yield _finder(part)(caseless(F.col("text"))), number < passes - 1
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
+    """Add `column`: the benchmark items that a document holds a passage of, as array<struct<item_id, edits>>.
+
+    The benchmark is the query set of the search. It is broadcast in passes of
+    bounded size, each over all documents and written before the next. A null or
+    empty text has no leaks; a null or short benchmark text (under 12 letters and
+    digits) matches nothing. All columns and rows of `docs` stay; a column named
+    like `column` is replaced.
+    """
+    first = True
+    for leaks, more in _searches(benchmark):
+        docs = docs.withColumn(column, leaks if first else F.concat(column, leaks))
+        docs, first = stored(docs, "leaks") if more else docs, False
+    return docs
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -248,7 +256,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage; all columns stay."""
-    return with_leaks(docs, benchmark, "_leaks").filter(F.size("_leaks") == 0).drop("_leaks")
+    for leaks, more in _searches(benchmark):
+        docs = docs.filter(F.size(leaks) == 0)
+        docs = stored(docs, "without-leaks") if more else docs
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

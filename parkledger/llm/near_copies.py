@@ -184,8 +184,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, side: i
 
 def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The documents with one of each near-copy group left, the one with the smallest doc_id; all columns stay."""
-    groups = near_copy_groups(docs, **options).filter("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(groups, docs["doc_id"].cast("long") == F.col("_copy"), "left_anti")
+    groups = near_copy_groups(docs, **options).filter("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    return docs.join(groups, docs["doc_id"].cast("long") == groups["copy_id"], "left_anti")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

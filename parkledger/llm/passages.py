@@ -105,12 +105,14 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     Windows are judged on the input, so no copy of a repeated passage stays.
     Returns doc_id, n_words, n_removed, kept_sha256 and kept_text (the words
-    kept, joined by one space). A null text has no words. doc_id must be unique
-    and not null; rows that repeat an id share the removals found under it.
+    kept, joined by one space). A null text has no words. Rows that repeat a
+    doc_id, or have none, are documents of their own.
     """
     prepare_workers()
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Rows are told apart by id and text; removals of equal rows are equal.
+    row = F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row")
+    spans = repeated_spans(docs.select(row.alias("doc_id"), "text"), window).withColumnRenamed("doc_id", "row").groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", row)
     names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +139,7 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    return texts.join(spans, "doc_id", "left").mapInArrow(keep, schema)
+    return texts.join(spans, "row", "left").mapInArrow(keep, schema)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from hashlib import blake2b
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkledger.llm.runtime import prepare_workers
-from parkledger.llm.text_arrays import mix
+from parkledger.llm.text_arrays import mix, runs
 
 MARK = "▁"
 #: Stands for a space mark that the text itself holds; no text can hold this code point.
 OWN_MARK = "\ud800"
+#: Longest chunks of each class of similar length; longer ones are segmented one by one.
+WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64])
 #: Characters segmented at once; bounds the working arrays.
 TOGETHER = 1 << 17
 
@@ -72,6 +76,11 @@ class PieceModel:
         self.count = count
         self.pairs, self.merged = np.array(merges, np.int64).T.copy()
 
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        """The piece that each pair of pieces merges into."""
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
 
 _NEVER = np.iinfo(np.int64).max
 
@@ -79,57 +88,137 @@ _NEVER = np.iinfo(np.int64).max
 def segment(model: PieceModel, points: np.ndarray, firsts: np.ndarray, dropout: float, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all chunks, and how many each has. Chunks are given by their code points, the first place of each, and a salt for its draws.
 
-    Every chunk has an agenda of candidate merges. In each turn the best one of
-    every chunk is carried out, all chunks at once, until no agenda has any.
+    Every chunk has an agenda of candidate merges and carries out the best one
+    until none is left. Short chunks of similar length take their turns together.
     """
-    size = len(points)
-    lengths = np.diff(firsts, append=size)
-    chunk = np.repeat(np.arange(len(firsts)), lengths)
-    symbols = model.characters[points]
-    after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
-    after[firsts + lengths - 1] = size
-    before[firsts] = -1
-    agenda, result = np.full(size + 1, _NEVER), np.zeros(size, np.int64)
-    place = np.arange(size) - firsts[chunk]
+    lengths = np.diff(firsts, append=len(points))
+    kinds = np.searchsorted(WIDTHS, lengths)
+    chunks, ids, sizes = [], [np.zeros(0, np.int64)], np.zeros(len(firsts), np.int64)
+    for kind in np.unique(kinds).tolist():
+        some = np.flatnonzero(kinds == kind)
+        if kind < len(WIDTHS):
+            found, sizes[some] = _segment_together(model, points, firsts[some], lengths[some], WIDTHS[kind], dropout, salts[some])
+            ids.append(found)
+        else:
+            for one in some.tolist():
+                ids.append(_segment_alone(model, points[firsts[one] : firsts[one] + lengths[one]], dropout, int(salts[one])))
+                sizes[one] = len(ids[-1])
+        chunks.append(some)
+    order = np.concatenate([np.zeros(0, np.int64), *chunks])
+    starts = np.empty_like(sizes)
+    starts[order] = np.cumsum(sizes[order]) - sizes[order]
+    return np.concatenate(ids)[runs(starts, sizes)].astype(np.int32), sizes
+
+
+def _segment_together(
+    model: PieceModel, points: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, width: int, dropout: float, salts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Chunks of at most `width` characters, each in a row of that width; in each turn every row carries out its best merge."""
+    rows = len(firsts)
+    used = np.arange(width) < lengths[:, None]
+    slots = np.flatnonzero(used)
+    symbols = np.full(rows * width, -1)
+    own = points[runs(firsts, lengths)]
+    symbols[slots] = model.characters[own]
+    # Neighbours of each slot; a row's end is the slot behind all rows.
+    nowhere = rows * width
+    after, before = np.arange(1, nowhere + 1), np.arange(-1, nowhere - 1)
+    after[np.arange(rows) * width + lengths - 1] = nowhere
+    before[::width] = -1
+    agenda, result = np.full((rows, width), _NEVER), np.zeros(nowhere, np.int64)
+    flat = agenda.reshape(-1)
 
     def offer(left: np.ndarray) -> None:
         """Put the merge of each of these symbols with its right neighbour on the agenda, unless it is dropped."""
-        agenda[left] = _NEVER
-        left = left[after[left] < size]
+        flat[left] = _NEVER
+        left = left[after[left] < nowhere]
         a, b = symbols[left], symbols[after[left]]
         pair = np.where((a < 0) | (b < 0), -1, a * model.count + b)
         at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
         good = model.pairs[at] == pair
         left, piece = left[good], model.merged[at[good]]
         if dropout:
-            drawn = mix(((piece << 32) + place[left]).astype(np.uint64) ^ salts[chunk[left]]) >> np.uint64(32)
+            drawn = mix(((piece << 32) + left % width).astype(np.uint64) ^ salts[left // width]) >> np.uint64(32)
             stays = drawn >= dropout * 2**32
             left, piece = left[stays], piece[stays]
         result[left] = piece
-        agenda[left] = (model.order[piece] << 40) | left
-
-    offer(np.arange(size))
-    alive = np.ones(size, bool)
-    open_ = np.arange(size)
-    while len(open_):
-        heads = np.flatnonzero(np.diff(chunk[open_], prepend=-1))
-        best = np.minimum.reduceat(agenda[open_], heads)
-        going = best < _NEVER
-        left = best[going] & ((1 << 40) - 1)
+        flat[left] = (model.order[piece] << 40) | left
+
+    offer(slots)
+    alive = used.reshape(-1).copy()
+    going = np.arange(rows)
+    while len(going):
+        best = agenda[going].min(axis=1)
+        open_ = best < _NEVER
+        going, left = going[open_], best[open_] & ((1 << 40) - 1)
         right = after[left]
         symbols[left], alive[right] = result[left], False
+        flat[right] = _NEVER
         after[left] = following = after[right]
-        before[following[following < size]] = left[following < size]
+        inside = following < nowhere
+        before[following[inside]] = left[inside]
         previous = before[left]
         offer(np.concatenate([left, previous[previous >= 0]]))
-        open_ = open_[np.repeat(going, np.diff(heads, append=len(open_))) & alive[open_]]
-
-    ids, owners = symbols[alive], chunk[alive]
-    if (ids < 0).any():
-        spelt = [[i] if i >= 0 else [model.bytes[b] for b in chr(p).replace(OWN_MARK, MARK).encode()] for i, p in zip(ids.tolist(), points[alive].tolist(), strict=True)]
-        owners = np.repeat(owners, list(map(len, spelt)))
-        ids = np.array([i for several in spelt for i in several])
-    return ids.astype(np.int32), np.bincount(owners, minlength=len(firsts))
+
+    left = np.flatnonzero(alive)
+    return _spelt(model, symbols[left], own[np.searchsorted(slots, left)], left // width, rows)
+
+
+def _segment_alone(model: PieceModel, points: np.ndarray, dropout: float, salt: int) -> np.ndarray:
+    """One long chunk. Its agenda is a heap, so time grows in proportion to the length, but for the logarithm."""
+    size, merges, order = len(points), model.merges, model.order
+    symbols = model.characters[points].tolist()
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    result, heap, bar = {}, [], dropout * 2**32
+
+    def offer(left: int) -> None:
+        result.pop(left, None)
+        right = after[left]
+        if right < size and symbols[left] >= 0 and symbols[right] >= 0:
+            piece = merges.get(symbols[left] * model.count + symbols[right])
+            if piece is not None and not (dropout and _mixed(((piece << 32) + left) ^ salt) >> 32 < bar):
+                result[left] = int(order[piece]), piece
+                heappush(heap, (int(order[piece]), left))
+
+    for left in range(size):
+        offer(left)
+    merged = np.zeros(size, bool)
+    while heap:
+        rank, left = heappop(heap)
+        if result.get(left, (None,))[0] != rank:
+            continue
+        right = after[left]
+        symbols[left] = result[left][1]
+        merged[right] = True
+        result.pop(right, None)
+        after[left] = after[right]
+        if after[left] < size:
+            before[after[left]] = left
+        offer(left)
+        if before[left] >= 0:
+            offer(before[left])
+    left = np.flatnonzero(~merged)
+    return _spelt(model, np.array(symbols)[left], points[left], np.zeros(len(left), np.int64), 1)[0]
+
+
+def _mixed(x: int) -> int:
+    """The same as mix, for one number."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & 0xFFFFFFFFFFFFFFFF
+    return x ^ (x >> 31)
+
+
+def _spelt(model: PieceModel, ids: np.ndarray, points: np.ndarray, owners: np.ndarray, chunks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids with characters that are no piece spelt in bytes, and how many each chunk has."""
+    unknown = np.flatnonzero(ids < 0)
+    if len(unknown):
+        spelt = [[model.bytes[b] for b in chr(p).replace(OWN_MARK, MARK).encode()] for p in points[unknown].tolist()]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[unknown] = list(map(len, spelt))
+        places = runs((np.cumsum(sizes) - sizes)[unknown], sizes[unknown])
+        ids, owners = np.repeat(ids, sizes), np.repeat(owners, sizes)
+        ids[places] = np.concatenate(spelt)
+    return ids, np.bincount(owners, minlength=chunks)
 
 
 class Encoder:

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkledger.llm.runtime import prepare_workers, stored
-from parkledger.llm.text_arrays import mix
+from parkledger.llm.text_arrays import mix, runs
 
 MARK = "▁"
 #: How the byte-level tokenizer splits a text before it merges bytes.
@@ -153,11 +153,6 @@ class Aligner:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), tokens), "").to_pylist()
 
 
-def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Indices of all places in runs given by start and size, one run after the other."""
-    return np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-
-
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values; faster than a hash table for many of them."""
     values = np.sort(values)

@@ -49,3 +49,10 @@ def test_matches_a_count_of_every_window(spark):
 
 def test_empty_table(spark):
     check(spark, [])
+
+
+def test_rows_that_repeat_an_id_are_documents_of_their_own(spark):
+    shared = " ".join(f"w{i}" for i in range(40))
+    check(spark, [(1, "a " + shared), (1, shared), (1, "b"), (1, shared), (2, "c " * 3 + shared + " d")])
+    [row] = without_repeats(spark.createDataFrame([(None, "one two")], "doc_id long, text string")).collect()
+    assert row.kept_text == "one two"
