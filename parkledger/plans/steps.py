@@ -19,7 +19,6 @@ from parkledger.operators.fact import dedup_tickets as dedup
 from parkledger.operators.raw import clean_rows, raw_rows
 from parkledger.plans import landing as G
 from parkledger.plans import raw_table as RT
-from parkledger.plans import refresh as RF
 from parkledger.plans import reports as P
 from parkledger.plans.fact_table import cleaned_arrivals
 from parkledger.plans.loading import private_raw_table
@@ -209,13 +208,3 @@ def dedup_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_violation_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total tickets with the number of violation types from the code dimension."""
     return P.kpi_summary(spark, source_dir).select("total_tickets", "unique_violation_types")
-
-
-def materialize_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the dimension and report tables; their row counts."""
-    return RF.rebuild_marts(spark, source_dir)
-
-
-def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the ten extracts as single CSV files; their data-line counts."""
-    return RF.export_extracts(spark, source_dir)
