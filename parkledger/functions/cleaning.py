@@ -69,6 +69,11 @@ def normalize_time(c: Column | str) -> Column:
     return F.format_string("%04d", whole)
 
 
+def is_number(c: Column | str) -> Column:
+    """Whether the cell holds a number that a clock time can be made of."""
+    return _finite_number(strip_unicode(missing_to_null(c))).isNotNull()
+
+
 def parse_code(c: Column | str) -> Column:
     """Infraction code: the integer part of a numeric value ('5.0' -> 5), else NULL."""
     num = _finite_number(strip_unicode(missing_to_null(c)))

@@ -53,7 +53,7 @@ def code_lifetime(variants: DataFrame) -> DataFrame:
     )
 
 
-def _variant_rank():
+def variant_rank():
     """Smallest is best: most rows, then smaller description, then smaller fine, NULLs last."""
     return F.struct(
         (-F.col("occurrence_count")).alias("neg_count"),
@@ -66,7 +66,7 @@ def _variant_rank():
 
 def top_variant_per_code(variants: DataFrame) -> DataFrame:
     """The most frequent (description, fine) pair per code, chosen as one pair."""
-    best = variants.groupBy("infraction_code").agg(F.min(_variant_rank()).alias("best"))
+    best = variants.groupBy("infraction_code").agg(F.min(variant_rank()).alias("best"))
     return best.select(
         "infraction_code",
         F.col("best.infraction_description").alias("infraction_description"),
@@ -81,7 +81,7 @@ def dim_infraction_codes_from_variants(variants: DataFrame) -> DataFrame:
     aggregate over the variants yields both halves of the dimension.
     """
     agg = variants.groupBy("infraction_code").agg(
-        F.min(_variant_rank()).alias("best"),
+        F.min(variant_rank()).alias("best"),
         F.sum("occurrence_count").alias("total_tickets"),
         F.min("first_seen_date").alias("first_seen_date"),
         F.max("last_seen_date").alias("last_seen_date"),

@@ -94,6 +94,40 @@ def stray_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_losses(lines: DataFrame) -> DataFrame:
+    """Per resource and field, how many values are missing and how many cleaning discards as unusable.
+
+    All four fields are judged in one scan. Only distinct discarded texts are
+    shuffled, each with its count.
+    """
+    usable = {
+        "date_of_infraction": C.parse_ticket_date("date_of_infraction").isNotNull(),
+        "infraction_code": C.parse_code("infraction_code").isNotNull(),
+        "set_fine_amount": C.parse_fine("set_fine_amount").isNotNull(),
+        "time_of_infraction": C.is_number("time_of_infraction"),
+    }
+    judged = [
+        F.struct(F.lit(name).alias("field"), missing.alias("missing"), F.when(~missing & ~fine, F.col(name)).alias("unusable"))
+        for name, fine in usable.items()
+        for missing in [C.missing_to_null(name).isNull()]
+    ]
+    texts = (
+        lines.select("resource_name", F.inline(F.array(*judged)))
+        .groupBy("resource_name", "field", "unusable")
+        .agg(F.count("*").alias("lines"), F.count_if("missing").alias("missing"))
+    )
+    given = F.col("unusable").isNotNull()
+    return (
+        texts.groupBy("resource_name", "field")
+        .agg(
+            F.sum("lines").alias("row_count"),
+            F.sum("missing").alias("missing"),
+            F.coalesce(F.sum(F.when(given, F.col("lines"))), F.lit(0)).alias("unusable"),
+            F.min(F.when(given, F.struct(-F.col("lines"), "unusable")))["unusable"].alias("commonest_unusable"),
+        )
+    )
+
+
 # ----- reference SQL (DuckDB) -------------------------------------------------------
 # The same cleaning rules stated in DuckDB SQL over a `ticket_rows` view; tests
 # compare the Spark jobs with it.
@@ -138,3 +172,25 @@ SELECT * FROM (
   FROM ticket_rows
 ) WHERE date_of_infraction IS NOT NULL
 """
+
+
+def _sql_losses(field: str, usable: str) -> str:
+    """Losses of one field; `usable` is an expression that is NULL for values that give nothing."""
+    lost = f"{_sql_missing(field)} IS NOT NULL AND {usable} IS NULL"
+    return f"""
+SELECT resource_name, '{field}' AS field, count(*) AS row_count,
+  count(*) FILTER (WHERE {_sql_missing(field)} IS NULL) AS missing,
+  count(*) FILTER (WHERE {lost}) AS unusable,
+  (SELECT t.{field} FROM ticket_rows t WHERE t.resource_name = r.resource_name AND {lost.replace(field, f"t.{field}")}
+   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS commonest_unusable
+FROM ticket_rows r GROUP BY resource_name"""
+
+
+CLEANING_LOSSES_SQL = " UNION ALL ".join(
+    [
+        _sql_losses("date_of_infraction", f"CASE WHEN regexp_full_match({_SQL_DATE}, '[0-9]{{8}}') THEN try_strptime({_SQL_DATE}, '%Y%m%d') END"),
+        _sql_losses("infraction_code", f"TRY_CAST({_sql_number('infraction_code')} AS INTEGER)"),
+        _sql_losses("set_fine_amount", f"TRY_CAST({_sql_strip(_sql_missing('set_fine_amount'))} AS DECIMAL(10,2))"),
+        _sql_losses("time_of_infraction", _sql_number("time_of_infraction")),
+    ]
+)

@@ -15,7 +15,8 @@ from parkledger.operators.dims import (
     TOP_STREETS_SQL,
 )
 from parkledger.operators.fact import FACT_TICKETS_SQL
-from parkledger.operators.raw import RAW_TICKETS_SQL
+from parkledger.operators.history import INFRACTION_CODE_HISTORY_SQL, STREET_TOTALS_SQL, STREET_YEAR_TREND_SQL
+from parkledger.operators.raw import CLEANING_LOSSES_SQL, RAW_TICKETS_SQL
 from parkledger.operators.reports import (
     ANNUAL_TREND_SQL,
     DAY_OF_WEEK_SQL,
@@ -37,6 +38,7 @@ _CHAIN = (
     ("monthly", MONTHLY_ROLLUP_SQL),
     ("codes", DIM_INFRACTION_CODES_SQL),
     ("locations", DIM_LOCATIONS_SQL),
+    ("totals", STREET_TOTALS_SQL),
 )
 
 
@@ -56,6 +58,9 @@ def statements() -> dict[str, str]:
         "monthly_rollup_by_code": over_tickets(MONTHLY_ROLLUP_BY_CODE_SQL),
         "fine_revenue_composition": over_tickets(FINE_REVENUE_COMPOSITION_SQL),
         "fact_dimension_join": over_tickets(FACT_WITH_DIMENSIONS_SQL),
+        "cleaning_losses": CLEANING_LOSSES_SQL,
+        "infraction_code_history": over_tickets(INFRACTION_CODE_HISTORY_SQL),
+        "street_year_trend": over_tickets(STREET_YEAR_TREND_SQL),
         "code_variants": over_tickets(CODE_VARIANTS_SQL),
         "dim_infraction_codes": over_tickets("SELECT * FROM codes"),
         "dim_locations": over_tickets("SELECT * FROM locations"),

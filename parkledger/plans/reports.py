@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from parkledger.operators import approx as A
 from parkledger.operators import dims as D
 from parkledger.operators import drilldown as X
+from parkledger.operators import history as H
 from parkledger.operators import quality as Q
+from parkledger.operators import raw as W
 from parkledger.operators import reports as R
 from parkledger.operators import rollup as M
 from parkledger.plans.warehouse import shared_warehouse
 from parkledger.schemas import RAW_COLUMNS
+from parkledger.sources.tables import ticket_rows
 
 
 # ----- views and tables --------------------------------------------------------
@@ -58,6 +61,27 @@ def dedup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def cleaning_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that cleaning discards, per yearly resource and field, to notice when a file's format changes."""
+    return W.cleaning_losses(ticket_rows(spark, source_dir))
+
+
+# ----- history ---------------------------------------------------------------------
+def infraction_code_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which description and standard fine each code had, and when."""
+    return shared_warehouse(spark, source_dir).infraction_code_history()
+
+
+def ticket_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version in which a ticket was published, with the time it held."""
+    return shared_warehouse(spark, source_dir).ticket_history()
+
+
+def street_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets per street and year, house numbers and spellings put together."""
+    return H.street_year_trend(shared_warehouse(spark, source_dir).street_years())
+
+
 # ----- rollup --------------------------------------------------------------------
 def monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_warehouse(spark, source_dir).monthly()

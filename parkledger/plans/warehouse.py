@@ -22,16 +22,17 @@ from pyspark.sql.types import StructType
 
 from parkledger.operators import dims as D
 from parkledger.operators.fact import build_fact
+from parkledger.operators.history import infraction_code_history, street_years, ticket_history
 from parkledger.operators.raw import dated_rows, raw_rows, typed_rows
 from parkledger.operators.rollup import monthly_rollup, monthly_rollup_by_code
 from parkledger.operators.staging import enrich_tickets, stage_tickets
-from parkledger.plans.fact_table import read_fact_table
+from parkledger.plans.fact_table import read_fact_table, staged_arrivals
 from parkledger.plans.raw_table import read_raw_table
 from parkledger.plans.storage import spread, write_fact_partitions, write_raw_partitions, write_table
 from parkledger.plans.year_table import start_from
 from parkledger.schemas import MONTHLY_COLUMNS, RAW_COLUMNS
 from parkledger.session import apply_runtime_conf, new_folder
-from parkledger.sources.tables import ticket_rows
+from parkledger.sources.tables import ticket_arrivals, ticket_rows
 
 LOG = logging.getLogger(__name__)
 _LOCK = threading.RLock()
@@ -119,6 +120,18 @@ class Warehouse:
         df = self._mart("dim_infraction_codes", build, order_by=["infraction_code_id"])
         return df.select(*D.DIM_CODE_COLUMNS)
 
+    def infraction_code_history(self) -> DataFrame:
+        return self._mart("infraction_code_history", lambda: infraction_code_history(self.staged()), order_by=["infraction_code", "valid_from"])
+
+    def street_years(self) -> DataFrame:
+        return self._mart("street_years", lambda: street_years(self.fact()))
+
+    def ticket_history(self) -> DataFrame:
+        def build():
+            return ticket_history(self.fact(), staged_arrivals(ticket_arrivals(self.spark, self.source_dir)))
+
+        return self._mart("ticket_history", build)
+
     def dim_locations(self) -> DataFrame:
         df = self._mart("dim_locations", lambda: D.dim_locations(self.staged()), order_by=["location_key"])
         return df.select(*D.DIM_LOCATION_COLUMNS)

@@ -18,6 +18,9 @@ JOBS = {
     "monthly_rollup_by_code": P.monthly_rollup_by_code,
     "fine_revenue_composition": P.fine_revenue_composition,
     "fact_dimension_join": P.fact_with_dimensions,
+    "cleaning_losses": P.cleaning_losses,
+    "infraction_code_history": P.infraction_code_history,
+    "street_year_trend": P.street_year_trend,
     "code_variants": P.code_variants,
     "dim_infraction_codes": P.dim_infraction_codes,
     "dim_locations": P.dim_locations,
