@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,16 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return [found.getPath().getName() for found in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """A text that changes when the table's files do: names, lengths and times of what lies directly in `path`."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return ""
+    # The whole list crosses to Python at once; reading a file changes its access time only.
+    listed = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p))
+    return re.sub(r"access_time=\d+", "", listed)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file whose presence records that a step committed.
 

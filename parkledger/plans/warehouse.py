@@ -6,8 +6,8 @@ the two dimensions, the monthly rollup and top streets. Later reads hit the
 written Parquet, so every report starts from a short lineage and a scan
 with partition pruning instead of re-running the whole cleaning chain.
 
-Source folders are treated as immutable snapshots: within one Spark
-application a source folder is materialised once and shared.
+Within one Spark application the tables of a source folder are materialised
+once and shared. When its ticket tables have changed, they are built anew.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from parkledger.operators.rollup import monthly_rollup, monthly_rollup_by_code
 from parkledger.operators.staging import enrich_tickets, stage_tickets
 from parkledger.plans.fact_table import read_fact_table, staged_arrivals
 from parkledger.plans.raw_table import read_raw_table
-from parkledger.plans.storage import spread, write_fact_partitions, write_raw_partitions, write_table
+from parkledger.plans.storage import file_state, spread, write_fact_partitions, write_raw_partitions, write_table
 from parkledger.plans.year_table import start_from
 from parkledger.schemas import MONTHLY_COLUMNS, RAW_COLUMNS
 from parkledger.session import apply_runtime_conf, new_folder
@@ -36,7 +36,9 @@ from parkledger.sources.tables import ticket_arrivals, ticket_rows
 
 LOG = logging.getLogger(__name__)
 _LOCK = threading.RLock()
-_SHARED: dict[tuple[str, str], "Warehouse"] = {}
+_SHARED: dict[tuple[str, str], tuple[list[str], "Warehouse"]] = {}
+#: Source tables that the shared tables are built from.
+_SOURCES = ["ticket_rows", "ticket_arrivals"]
 
 
 class Warehouse:
@@ -174,15 +176,17 @@ def load_raw_table(lines: DataFrame, path: str, mode: str = "overwrite") -> dict
 
 
 def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The application's warehouse for a source folder, created on first use."""
+    """The application's warehouse for a source folder, created on first use and again when its tickets have changed.
+
+    DataFrames read from the earlier warehouse stay valid, since its files stay.
+    """
     apply_runtime_conf(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+    state = [file_state(spark, f"{source_dir.rstrip('/')}/{name}.parquet") for name in _SOURCES]
     with _LOCK:
-        wh = _SHARED.get(key)
-        if wh is None:
-            wh = Warehouse(spark, source_dir, new_folder(spark, "warehouse"))
-            _SHARED[key] = wh
-        return wh
+        if key not in _SHARED or _SHARED[key][0] != state:
+            _SHARED[key] = state, Warehouse(spark, source_dir, new_folder(spark, "warehouse"))
+        return _SHARED[key][1]
 
 
 def fresh_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

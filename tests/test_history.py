@@ -1,4 +1,4 @@
-"""Ticket versions against a plain walk through each ticket's deliveries."""
+"""Ticket versions against a plain walk through each ticket's deliveries, and tables that follow their source."""
 
 from __future__ import annotations
 
@@ -13,8 +13,10 @@ from parkledger.operators.fact import CORRECTED_FIELDS
 from parkledger.operators.history import street_name, ticket_history
 from parkledger.plans import reports as P
 from parkledger.plans.fact_table import staged_arrivals
+from parkledger.plans.refresh import rebuild_marts
+from parkledger.plans.warehouse import shared_warehouse
 from parkledger.schemas import TICKET_KEY
-from parkledger.sources.tables import ticket_arrivals
+from parkledger.sources.tables import ticket_arrivals, ticket_rows
 
 
 def walked(fact, arrivals):
@@ -61,3 +63,18 @@ def test_street_names(spark):
     }
     rows = spark.createDataFrame([(n,) for n in names], "address string")
     assert [r[0] for r in rows.select(street_name(F.col("address"))).collect()] == list(names.values())
+
+
+def test_reports_and_marts_follow_a_changed_source(spark, data_dir, scratch_dir):
+    rows = ticket_rows(spark, f"{data_dir}/sf0.001").limit(500)
+    rows.write.parquet(f"{scratch_dir}/ticket_rows.parquet")
+    before = P.monthly_rollup(spark, scratch_dir).agg(F.sum("ticket_count")).first()[0]
+    assert P.fact_tickets(spark, scratch_dir).count() == before
+    assert shared_warehouse(spark, scratch_dir) is shared_warehouse(spark, scratch_dir)
+    # A ticket and a code made up for the test.
+    new = rows.limit(1).withColumns({"tag_number_masked": F.lit("***new"), "date_of_infraction": F.lit("20240229"), "infraction_code": F.lit("98765")})
+    new.write.mode("append").parquet(f"{scratch_dir}/ticket_rows.parquet")
+    marts = {r.table_name: r.row_count for r in rebuild_marts(spark, scratch_dir).collect()}
+    assert marts["dim_infraction_codes"] == P.staged_tickets(spark, scratch_dir).agg(F.count_distinct("infraction_code")).first()[0]
+    assert P.dim_infraction_codes(spark, scratch_dir).filter("infraction_code = 98765").count() == 1
+    assert P.monthly_rollup(spark, scratch_dir).agg(F.sum("ticket_count")).first()[0] == before + 1
