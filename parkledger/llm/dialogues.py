@@ -8,19 +8,47 @@ that the assistant speaks. System messages stay what they are in every view.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parkledger.llm.runtime import stored
+
 #: Turns in one row of the result. A longer dialogue goes on in further rows.
 PART_TURNS = 64
 SYSTEM = "system"
 
 
+def escaped(text: Column) -> Column:
+    """Text in which no mark can be read as the start or end of a turn: <| becomes <\\|, <\\| becomes <\\\\|, and so on."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
+
+
 def _written(turn: Column, speaker: Column) -> Column:
     """One turn as text: a head with role and name, the words, an end mark."""
     name = turn["role"]
-    role = F.when(name == SYSTEM, SYSTEM).when(name == speaker, "assistant").otherwise(F.concat(F.lit("user name="), name))
-    return F.struct(F.concat(F.lit("<|start|>"), role, F.lit("\n")).alias("head"), F.concat(turn["text"], F.lit("<|end|>\n")).alias("body"), (role == "assistant").alias("own"))
+    shown = F.translate(escaped(name), "\r\n", "  ")
+    role = F.when(name == SYSTEM, SYSTEM).when(name == speaker, "assistant").otherwise(F.concat(F.lit("user name="), shown))
+    own = (name == speaker) & (name != SYSTEM)
+    return F.struct(F.concat(F.lit("<|start|>"), role, F.lit("\n")).alias("head"), F.concat(escaped(turn["text"]), F.lit("<|end|>\n")).alias("body"), own.alias("own"))
+
+
+def numbered_turns(turns: DataFrame) -> DataFrame:
+    """Add each turn's `place` in its conversation, from 0, by turn number, role and text.
+
+    The turns are sorted over all tasks at once, so a conversation that holds
+    much of the table is counted in many pieces: a piece's first place is the
+    number of turns in the pieces before it.
+    """
+    order = ["turn", "role", "text"]
+    # Equal turns may be cut apart anywhere, which the random number allows.
+    spread = turns.withColumn("draw", F.rand(5)).repartitionByRange("conv_id", *order, "draw").drop("draw")
+    pieces = stored(spread.withColumn("piece", F.spark_partition_id()), "sorted-turns")
+    before = Window.partitionBy("conv_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy("conv_id", "piece").agg(F.count("*").alias("size"))
+    firsts = sizes.select(F.col("conv_id").alias("of"), F.col("piece").alias("in"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    inside = F.row_number().over(Window.partitionBy("conv_id", "piece").orderBy(*order)) - 1
+    placed = pieces.withColumn("inside", inside).join(firsts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("in")))
+    return placed.select("conv_id", *order, (F.col("first") + F.col("inside")).alias("place"))
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -28,11 +56,13 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
 
     Returns conv_id, perspective, part, text and mask, an array of (start, end)
     character places in `text` that the assistant speaks, end mark included.
-    The parts of a dialogue, in order, joined, are the whole dialogue.
+    A part holds `part_turns` turns. From the second on it begins with the last
+    system message before it, so that each part can be learnt from by itself.
 
-    Turns follow each other by number, then role and text. A null number counts
-    as 0, a null text as empty, a null role as the speaker "unknown"; null
-    conv_ids form one conversation. One with system messages only has no view.
+    Turns follow each other by number, then role and text; repeated rows are
+    turns of their own. A null number counts as 0, a null text as empty, a null
+    role as the speaker "unknown"; null conv_ids form one conversation. One
+    with system messages only has no view, and an empty table gives none.
     """
     given = turns.select(
         "conv_id",
@@ -41,7 +71,13 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     speakers = given.filter(F.col("role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("role").alias("perspective")).distinct()
-    parts = given.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    turn = F.struct("place", "role", "text")
+    parts = numbered_turns(given).groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part")).agg(
+        F.array_sort(F.collect_list(turn)).alias("turns"), F.max(F.when(F.col("role") == SYSTEM, turn)).alias("system")
+    )
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("system", F.last("system", ignorenulls=True).over(earlier))
+    parts = parts.withColumn("turns", F.when(F.col("system").isNull(), F.col("turns")).otherwise(F.concat(F.array("system"), "turns")))
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
     views = views.withColumn("written", F.transform("turns", lambda t: _written(t, F.col("perspective"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("mask"))

@@ -1,11 +1,15 @@
 """Licence notices in files, by a positional index of rare words.
 
-Known notices are templates of words. From the whole corpus the document
-frequency of every template word is taken, and each template is indexed by its
-rarest words: word -> (template, place in it). A file's words are looked up in
-this index; each one found proposes where a template would begin. Proposals
-that agree are one alignment. An alignment counts if the mandatory key phrase
-of the template stands in its place and enough of the other words do.
+Known notices are templates of words, each with a mandatory key phrase. From the
+whole corpus the document frequency of every template word is taken, and each
+template is indexed by the two rarest words of its key phrase: word ->
+(template, place in it). A file's words are looked up in this index; each one
+found proposes where a template would begin. Where both words of a template
+propose the same beginning, the two are aligned. An alignment counts if the
+whole key phrase stands in its place and enough of the other words do.
+
+Since the key phrase is mandatory, every notice that counts has both words in
+place. The frequencies decide how much is looked up, never what is found.
 
 The index is a literal of fixed size, so every file is scanned by itself with
 built-in functions alone, and only word counts are shuffled.
@@ -45,9 +49,27 @@ NOTICES = [
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    # Headings of whole licence texts.
+    Template("gpl-3", "gnu general public license version 3 29 june 2007", "gnu general public license version 3"),
+    Template("gpl-2", "gnu general public license version 2 june 1991", "gnu general public license version 2"),
+    Template("agpl-3", "gnu affero general public license version 3 19 november 2007", "gnu affero general public license"),
+    Template("lgpl", "gnu lesser general public license version", "gnu lesser general public license"),
+    Template("apache-2", "apache license version 2 0 january 2004", "apache license version 2 0"),
+    Template("mpl-2", "mozilla public license version 2 0", "mozilla public license version 2 0"),
+    # Their opening sentences, where they have no heading.
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    # Short identifiers in source files.
+    *[
+        Template(label, f"spdx license identifier {name}", f"spdx license identifier {name}")
+        for label, name in {
+            "mit": "mit", "apache-2": "apache 2 0", "gpl-3": "gpl 3 0", "gpl-2": "gpl 2 0", "agpl-3": "agpl 3 0", "lgpl": "lgpl",
+            "mpl-2": "mpl 2 0", "bsd": "bsd", "isc": "isc", "unlicense": "unlicense", "cc-by-nc": "cc by nc", "cc-by-sa": "cc by sa",
+        }.items()
+    ],
 ]
-#: Rarest words of a template that the index holds, and the share of a notice's words that must stand in place.
-RARE_WORDS, LEAST_SCORE = 2, 0.6
+#: The share of a notice's words that must stand in place.
+LEAST_SCORE = 0.6
 
 
 def words_of(text: Column) -> Column:
@@ -55,6 +77,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
 
 
+def key_place(template: Template) -> int:
+    """Where the key phrase begins in the template's words. A key phrase has two words at least."""
+    own, key = template.words.split(), template.key.split()
+    return next(i for i in range(len(own)) if own[i : i + len(key)] == key)
+
+
 def document_frequencies(words: DataFrame, templates: list[Template]) -> dict[str, int]:
     """In how many files each template word stands; the result is as long as the templates' vocabulary at most."""
     vocabulary = sorted({w for t in templates for w in t.words.split()})
@@ -69,22 +97,24 @@ def licence_notices(files: DataFrame, phrases: list[Template] = PHRASES, notices
     places of `phrases`; labels, also with those of `notices`; and score, the
     share of words in place of the best alignment (0 without one). Labels are
     distinct, sorted and joined by commas; without any they are empty.
+
+    Every row is judged by itself, repeated ones as well. A null text has no
+    words, and an empty table gives an empty result.
     """
     templates = [*phrases, *notices]
     words = files.select("doc_id", words_of(F.col("text")).alias("words"))
     counts = document_frequencies(words, templates)
     postings: dict[str, list[tuple[int, int]]] = {}
     for number, template in enumerate(templates):
-        own = template.words.split()
-        for word in sorted(set(own), key=lambda w: (counts[w], w))[: 1 if number < len(phrases) else RARE_WORDS]:
-            postings.setdefault(word, []).extend((number, place) for place, w in enumerate(own) if w == word)
+        start, key = key_place(template), template.key.split()
+        for place in sorted(range(len(key)), key=lambda i: (counts[key[i]], key[i], i))[:2]:
+            postings.setdefault(key[place], []).append((number, start + place))
 
     entries = [F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(p).alias("place")) for w, ps in postings.items() for t, p in ps]
     index, rare = F.array(*entries), F.array(*map(F.lit, postings))
     rows = []
     for template in templates:
-        own, key = template.words.split(), template.key.split()
-        start = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
+        own, start, key = template.words.split(), key_place(template), template.key.split()
         rows.append(F.struct(F.lit(template.label).alias("label"), F.array(*map(F.lit, own)).alias("words"), F.array(*map(F.lit, range(start, start + len(key)))).alias("key")))
     known = F.array(*rows)
 
@@ -109,7 +139,9 @@ def licence_notices(files: DataFrame, phrases: list[Template] = PHRASES, notices
 
     none = F.array().cast("array<struct<word: string, at: int>>")
     hits = words.select("doc_id", "words", F.when(F.arrays_overlap("words", rare), places).otherwise(none).alias("places"))
-    aligned = hits.withColumn("alignments", F.transform(F.array_distinct(proposals), judged))
+    # Sorted, proposals that agree stand side by side.
+    agreed = F.filter("proposals", lambda p, i: F.get("proposals", i + 1) == p)
+    aligned = hits.withColumn("proposals", F.array_sort(proposals)).withColumn("alignments", F.transform(agreed, judged))
     aligned = aligned.withColumn("alignments", F.filter("alignments", lambda a: a["keyed"] & (a["score"] >= LEAST_SCORE)))
     base = F.filter("alignments", lambda a: a["base"])
 

@@ -118,14 +118,20 @@ def _phone(text: str, key: bytes, back: bool) -> str | None:
 
 
 @cache
-def _days(month_digits: int, day_digits: int) -> list[date]:
-    """All days from 1900 to 2099 whose month and day can be written with so many digits."""
+def _days(month_digits: int, day_digits: int, least_day: int) -> list[date]:
+    """All days from 1900 to 2099 whose month and day can be written with so many digits, from `least_day` of each month on."""
     first = date(1900, 1, 1)
     days = (first + timedelta(i) for i in range((date(2100, 1, 1) - first).days))
-    return [d for d in days if d.month < 10**month_digits and d.day < 10**day_digits]
+    return [d for d in days if d.month < 10**month_digits and least_day <= d.day < 10**day_digits]
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
+    """Permute a date among those that are read in the same order of day and month.
+
+    Where two orders are possible, the second is taken only if the first gives
+    no date, so its day is above 12. Its pseudonym's day is as well: it reads
+    the same way and never meets that of a date in the first order.
+    """
     parts = re.split(r"\D", text) if not text.isdigit() else [text[:4], text[4:6], text[6:]]
     numbers = list(map(int, parts))
     layouts = ["ymd"] if len(parts[0]) == 4 else ["mdy", "dmy"] if "/" in text else ["dmy", "mdy"]
@@ -135,9 +141,10 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
             day = date(given["y"], given["m"], given["d"])
         except ValueError:
             continue
-        days = _days(digits["m"], digits["d"])
-        if days[0] <= day <= days[-1]:
-            new = days[permuted(bisect_left(days, day), len(days), key, back)]
+        days = _days(digits["m"], digits["d"], 1 if layout == layouts[0] else 13)
+        place = bisect_left(days, day)
+        if days[place : place + 1] == [day]:
+            new = days[permuted(place, len(days), key, back)]
             written = {"y": f"{new.year:04}", "m": f"{new.month:0{digits['m']}}", "d": f"{new.day:0{digits['d']}}"}
             return _refill(text, "".join(written[k] for k in layout))
     return None
@@ -186,8 +193,7 @@ _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERN
 def replaced(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """The text with every valid value replaced, and how many there were.
 
-    `back` restores the values. Dates written day first with slashes are the
-    exception: once replaced, some read as month first, and restore wrongly.
+    `back` restores the values.
     """
     count = 0
 
