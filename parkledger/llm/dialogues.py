@@ -42,13 +42,13 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     order = ["turn", "role", "text"]
     # Equal turns may be cut apart anywhere, which the random number allows.
     spread = turns.withColumn("draw", F.rand(5)).repartitionByRange("conv_id", *order, "draw").drop("draw")
-    pieces = stored(spread.withColumn("piece", F.spark_partition_id()), "sorted-turns")
-    before = Window.partitionBy("conv_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = pieces.groupBy("conv_id", "piece").agg(F.count("*").alias("size"))
-    firsts = sizes.select(F.col("conv_id").alias("of"), F.col("piece").alias("in"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    inside = F.row_number().over(Window.partitionBy("conv_id", "piece").orderBy(*order)) - 1
-    placed = pieces.withColumn("inside", inside).join(firsts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("in")))
-    return placed.select("conv_id", *order, (F.col("first") + F.col("inside")).alias("place"))
+    # The id counts the rows of a piece in their order; its bits from the 34th on number the piece.
+    ordered = stored(spread.sortWithinPartitions("conv_id", *order).withColumn("id", F.monotonically_increasing_id()), "sorted-turns")
+    before = Window.partitionBy("of").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ordered.groupBy(F.col("conv_id").alias("of"), F.shiftright("id", 33).alias("piece")).agg(F.count("*").alias("size"), F.min("id").alias("from"))
+    offsets = pieces.select("of", "piece", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("from")).alias("offset"))
+    placed = ordered.join(offsets, F.col("conv_id").eqNullSafe(F.col("of")) & (F.shiftright("id", 33) == F.col("piece")))
+    return placed.select("conv_id", *order, (F.col("id") + F.col("offset")).alias("place"))
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
