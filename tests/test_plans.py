@@ -41,3 +41,9 @@ def test_report_reads_only_needed_columns(spark, data_dir):
     plan = _plan(P.fine_distribution(spark, f"{data_dir}/sf0.01"))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "set_fine_amount" in read_schema and "location2" not in read_schema
+
+
+def test_cleaning_runs_as_compiled_code(spark, data_dir):
+    shared_warehouse(spark, f"{data_dir}/sf0.01")
+    # The JVM leaves longer methods interpreted, which makes the raw load several times slower.
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
