@@ -47,3 +47,8 @@ def test_cleaning_runs_as_compiled_code(spark, data_dir):
     shared_warehouse(spark, f"{data_dir}/sf0.01")
     # The JVM leaves longer methods interpreted, which makes the raw load several times slower.
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_the_fact_is_built_and_laid_out_in_one_shuffle(spark, data_dir):
+    plan = build_fact(shared_warehouse(spark, f"{data_dir}/sf0.01").staged())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(infraction_date" in plan
