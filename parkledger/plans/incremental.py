@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkledger.operators.fact import build_fact, fact_drift
+from parkledger.operators.fact import fact_drift
 from parkledger.plans import fact_table as FT
 from parkledger.plans import raw_table as RT
 from parkledger.plans.warehouse import private_warehouse, shared_warehouse
@@ -61,4 +61,4 @@ def full_refresh_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = private_warehouse(spark, source_dir)
     raw_path, fact_path = kept.path("raw_tickets"), kept.path("fct_parking_tickets")
     FT.apply_new_arrivals(spark, raw_path, fact_path, ticket_arrivals(spark, source_dir), new_folder(spark, "incremental-run"))
-    return fact_drift(build_fact(kept.staged()), kept.fact())
+    return fact_drift(kept.staged(), kept.fact())

@@ -116,3 +116,13 @@ def test_drift_counts_missing_and_changed_tickets(spark):
     kept = built((2022, "a", same), (2022, "b", {"set_fine_amount": "40"}), (2023, "d", {}))
     found = sorted(map(tuple, fact_drift(full, kept).collect()))
     assert found == [(2022, 3, 2, 1, 1), (2023, 1, 1, 0, 0), (2024, 1, 0, 1, 0)]
+
+
+def test_drift_finds_the_survivors_of_raw_rows_in_one_shuffle(spark):
+    # Rows made up for the test: one ticket published twice, kept in its later form.
+    twice = FT.staged_arrivals(frame(spark, [line(2024, "a", 2024, batch=1) | {"province": p} for p in ("QC", "ON", "ON")]))
+    kept = build_fact(twice.filter("province = 'QC'"))
+    drift = fact_drift(twice, kept)
+    assert [tuple(r) for r in drift.collect()] == [(2024, 1, 1, 0, 1)]
+    plan = drift._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("RepartitionByExpression") + plan.count("Exchange rangepartitioning") == 2
