@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from parkledger.functions import cleaning as C
 from parkledger.operators.fact import build_fact
 from parkledger.operators.rollup import monthly_rollup
 from parkledger.plans import fact_table as FT
@@ -52,3 +53,14 @@ def test_cleaning_runs_as_compiled_code(spark, data_dir):
 def test_the_fact_is_built_and_laid_out_in_one_shuffle(spark, data_dir):
     plan = build_fact(shared_warehouse(spark, f"{data_dir}/sf0.01").staged())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(infraction_date" in plan
+
+
+def test_the_fact_is_sorted_once_for_grouping_and_layout(spark, data_dir):
+    fact = build_fact(shared_warehouse(spark, f"{data_dir}/sf0.01").staged())
+    written = _plan(fact.sortWithinPartitions("infraction_year", "infraction_date", "ticket_id"))
+    assert written.count("Sort [") == 1 and "Sort [infraction_year" in written.replace("_groupingexpression", "infraction_year")
+
+
+def test_plain_digits_are_cleaned_without_parsing_text(spark):
+    plan = _plan(spark.createDataFrame([("5",)], "v string").select(C.parse_code("v").alias("code"), C.normalize_time("v").alias("time")))
+    assert "THEN try_cast(v#" in plan and "THEN lpad(v#" in plan
