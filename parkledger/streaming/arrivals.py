@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkledger.operators.fact import build_fact
-from parkledger.plans.fact_table import high_water, read_fact_table, staged_arrivals
+from parkledger.plans.fact_table import high_water, read_fact_table, split_years, staged_arrivals
 from parkledger.plans.storage import path_exists, read_marker, write_fact_partitions, write_marker
 from parkledger.plans.year_table import change_years, year_folders
 from parkledger.schemas import FACT_PARTITION, MONEY_SUM_TYPE, SOURCE_FIELDS, STAGED_COLUMNS, TICKET_KEY
@@ -145,10 +145,11 @@ def merge_into_fact(
     dated = staged.select(*STAGED_COLUMNS).withColumn(FACT_PARTITION, F.year("infraction_date"))
     dated.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(rows_path)
     rows = spark.read.schema(dated.schema).parquet(rows_path)
-    touched = sorted(r[0] for r in rows.select(FACT_PARTITION).distinct().collect())
+    found = rows.agg(F.collect_set(FACT_PARTITION).alias("years"), F.min("infraction_date").alias("oldest")).first()
+    touched = sorted(found["years"])
     if not touched:
         return []
-    current = read_fact_table(spark, fact_path).filter(F.col(FACT_PARTITION).isin(touched))
+    earlier, current = split_years(read_fact_table(spark, fact_path), touched, found["oldest"])
     keys = rows.select(*TICKET_KEY).distinct()
     same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[k]) for k in TICKET_KEY])
     # Only keys the batch carries are decided again; every other row passes through.
@@ -156,7 +157,7 @@ def merge_into_fact(
     contested = current.join(keys, same_key, "left_semi").select(*STAGED_COLUMNS)
     decided = build_fact(contested.unionByName(rows.select(*STAGED_COLUMNS)))
     merged = untouched.select(*decided.columns).unionByName(decided)
-    write_fact_partitions(merged, content_path)
+    write_fact_partitions(merged, content_path, in_place=earlier.select(*decided.columns))
     notify(epoch, "staged")
     change_years(spark, fact_path, content_path, read_fact_table(spark, content_path).count(), replaced=touched)
     return touched

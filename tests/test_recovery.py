@@ -120,3 +120,17 @@ def test_a_repeated_merge_restores_a_year_that_a_stopped_swap_lost(spark, scratc
     write_fact_partitions(FT.read_fact_table(spark, path).filter("infraction_year <> 2024"), lost)
     merge_into_fact(spark, lost, staged(spark, new), f"{scratch_dir}/merge")
     assert sorted(r.tag_number_masked for r in FT.read_fact_table(spark, lost).collect()) == ["a", "b", "c"]
+
+
+def test_a_batch_meets_only_tickets_of_its_own_days_and_later(spark, scratch_dir):
+    path = f"{scratch_dir}/fact"
+    days = [{**line(2024, tag, 2024, batch=1), "date_of_infraction": date} for tag, date in (("a", "20240105"), ("b", "20240203"), ("c", "20240301"))]
+    write_fact_partitions(build_fact(staged(spark, days)), path)
+    earlier, others = FT.split_years(FT.read_fact_table(spark, path), [2024], dt.date(2024, 2, 3))
+    assert [r.tag_number_masked for r in earlier.collect()] == ["a"]
+    assert sorted(r.tag_number_masked for r in others.collect()) == ["b", "c"]
+    again = FT.keyed_batch(FT.cleaned_arrivals(frame(spark, [{**days[1], "province": "QC"}])), None)
+    assert FT.upsert_batch(spark, path, again, f"{scratch_dir}/upsert") == [2024]
+    merge_into_fact(spark, path, staged(spark, [{**days[2], "infraction_description": "a"}]), f"{scratch_dir}/merge")
+    kept = {r.tag_number_masked: (r.province, r.infraction_description) for r in FT.read_fact_table(spark, path).collect()}
+    assert kept == {"a": (None, "nan"), "b": ("QC", "nan"), "c": (None, "a")}
