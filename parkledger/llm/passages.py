@@ -5,11 +5,12 @@ anchor: of the short word runs inside it, the one with the smallest hash. Equal
 windows have equal anchors, so repeats can only lie where an anchor repeats.
 
 1. Seed: every text is cut into anchors, about one per fifteen words, each with
-   the windows that chose it. Anchors are counted over the corpus, and the
-   anchors that occur once drop out.
+   the place of the windows that chose it. Anchors are counted over the corpus,
+   and the anchors that occur once drop out.
 2. Extend: an anchor that repeats is extended both ways, to every window around
    it that holds it. If all its occurrences stand in the same words, all their
-   windows repeat; otherwise the windows are compared one by one.
+   windows repeat; otherwise the windows are compared one by one. Only these are
+   hashed for a shuffle, from the texts as they are dealt out for step 3.
 3. The windows found are merged to the longest repeats and their words removed.
 
 A passage shared by any number of documents is never compared pair by pair:
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkledger.llm.runtime import prepare_workers, stored
-from parkledger.llm.text_arrays import joined, mix, slices, words_of
+from parkledger.llm.text_arrays import joined, mix, runs, slices, words_of
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
@@ -45,8 +46,8 @@ def least_in_runs(codes: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def _anchor_rows(ids: list, first_row: int, data: np.ndarray, offsets: np.ndarray, window: int) -> tuple | None:
-    """Columns anchor, around, doc_id, start, windows of one run of texts."""
+def _anchor_rows(ids: pa.Array, first_row: int, data: np.ndarray, offsets: np.ndarray, window: int) -> list | None:
+    """Columns anchor, around, row, start, windows of one run of texts."""
     words = words_of(data, offsets)
     if len(words.codes) < window:
         return None
@@ -62,41 +63,59 @@ def _anchor_rows(ids: list, first_row: int, data: np.ndarray, offsets: np.ndarra
     place = (np.arange(len(starts)) - np.repeat(heads, sizes)).astype(np.uint64)
     around = mix(np.add.reduceat(mix(windows + place), heads) + sizes.astype(np.uint64))
     owners = texts[heads]
-    lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(starts)), pa.int32()), pa.array(windows.view(np.int64)))
-    return (
+    return [
         pa.array(seeds[chosen[heads]].view(np.int64)),
         pa.array(around.view(np.int64)),
-        pa.array(ids[first_row : first_row + len(offsets) - 1], pa.int64()).take(pa.array(owners)),
+        ids.take(pa.array(owners + first_row)),
         pa.array(starts[heads] - words.first[owners], pa.int32()),
-        lists,
-    )
+        pa.array(sizes, pa.int32()),
+    ]
 
 
 def anchors(docs: DataFrame, window: int) -> DataFrame:
-    """Anchors of each text: anchor, around (hash of all words its windows cover), doc_id, start (first window), windows (their hashes)."""
-    names = ["anchor", "around", "doc_id", "start", "windows"]
+    """Anchors of each text: anchor, around (hash of all words its windows cover), row, start (first window), windows (how many)."""
+    names = ["anchor", "around", "row", "start", "windows"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            for row, data, offsets in slices(batch.column(1)):
-                if columns := _anchor_rows(ids, row, data, offsets, window):
-                    yield pa.RecordBatch.from_arrays(list(columns), names)
+            for first, data, offsets in slices(batch.column(1)):
+                if columns := _anchor_rows(batch.column(0), first, data, offsets, window):
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "anchor long, around long, doc_id long, start int, windows array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select("row", "text").mapInArrow(cut, "anchor long, around long, row long, start int, windows int")
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """Windows that occur more than once, as runs: doc_id, start (word from 0), size (words)."""
-    found = anchors(docs, window)
+def window_codes(marked: DataFrame, window: int) -> DataFrame:
+    """Hashes of the windows that the runs in `marks` (start, windows) name: row, start, code."""
+    names = ["row", "start", "code"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, marks = (batch.column(batch.schema.get_field_index(name)) for name in ("row", "text", "marks"))
+            for first, data, offsets in slices(texts):
+                words = words_of(data, offsets)
+                here = marks.slice(first, len(offsets) - 1)
+                starts, sizes = (field.to_numpy() for field in here.flatten().flatten())
+                owners = np.repeat(np.repeat(np.arange(len(here)), here.value_lengths().to_numpy()), sizes)
+                places = runs(starts.astype(np.int64), sizes.astype(np.int64))
+                codes = joined(words.codes, window)[words.first[owners] + places]
+                columns = [ids.take(pa.array(owners + first)), pa.array(places, pa.int32()), pa.array(codes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return marked.mapInArrow(cut, "row long, start int, code long")
+
+
+def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """Windows that occur more than once, as runs: row, start (word from 0), size (words)."""
+    found = anchors(texts, window)
     seeds = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("around").alias("least"), F.max("around").alias("most"))
     seeds = seeds.filter("times > 1").select("anchor", (F.col("least") == F.col("most")).alias("alike"))
-    seeded = stored(found.join(seeds, "anchor"), "repeated-anchors")
-    whole = seeded.filter("alike").select("doc_id", "start", (F.size("windows") + window - 1).alias("size"))
-    each = seeded.filter("not alike").select("doc_id", "start", F.posexplode("windows").alias("place", "code"))
+    seeded = stored(found.join(seeds, "anchor").select("row", "start", "windows", "alike"), "repeated-anchors")
+    whole = seeded.filter("alike").select("row", "start", (F.col("windows") + window - 1).alias("size"))
+    marks = seeded.filter("not alike").groupBy("row").agg(F.collect_set(F.struct("start", "windows")).alias("marks"))
+    each = window_codes(texts.join(marks, "row"), window)
     twice = each.groupBy("code").agg(F.count("*").alias("times")).filter("times > 1").select("code")
-    single = each.join(twice, "code").select("doc_id", (F.col("start") + F.col("place")).alias("start"), F.lit(window).alias("size"))
+    single = each.join(twice, "code").select("row", "start", F.lit(window).alias("size"))
     return whole.unionByName(single)
 
 
@@ -111,8 +130,8 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     prepare_workers()
     # Rows are told apart by id and text; removals of equal rows are equal.
     row = F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row")
-    spans = repeated_spans(docs.select(row.alias("doc_id"), "text"), window).withColumnRenamed("doc_id", "row").groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long"), "text", row)
+    spans = repeated_spans(texts, window).groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

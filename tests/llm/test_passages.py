@@ -7,7 +7,9 @@ import random
 import re
 from collections import Counter
 
-from parkledger.llm.passages import without_repeats
+from pyspark.sql import types as T
+
+from parkledger.llm.passages import anchors, without_repeats
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,3 +58,11 @@ def test_rows_that_repeat_an_id_are_documents_of_their_own(spark):
     check(spark, [(1, "a " + shared), (1, shared), (1, "b"), (1, shared), (2, "c " * 3 + shared + " d")])
     [row] = without_repeats(spark.createDataFrame([(None, "one two")], "doc_id long, text string")).collect()
     assert row.kept_text == "one two"
+
+
+def test_anchors_are_shuffled_without_the_hashes_of_their_windows(spark):
+    # A text made up for the test.
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(200)))], "row long, text string")
+    found = anchors(docs, 35)
+    assert not [field.name for field in found.schema if isinstance(field.dataType, T.ArrayType)]
+    assert found.agg({"windows": "sum"}).first()[0] == 200 - 35 + 1
