@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkledger.operators.fact import build_fact
-from parkledger.plans.fact_table import high_water, read_fact_table, split_years, staged_arrivals
+from parkledger.plans.fact_table import high_water, put_in_place, read_fact_table, split_years, staged_arrivals
 from parkledger.plans.storage import path_exists, read_marker, write_fact_partitions, write_marker
-from parkledger.plans.year_table import change_years, year_folders
+from parkledger.plans.year_table import year_folders
 from parkledger.schemas import FACT_PARTITION, MONEY_SUM_TYPE, SOURCE_FIELDS, STAGED_COLUMNS, TICKET_KEY
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -128,18 +128,18 @@ def merge_into_fact(
     on_batch: BatchHook | None = None,
     epoch: int = 0,
 ) -> list[int]:
-    """Merge staged rows into the fact by ticket key; rewrite only the touched years.
+    """Merge staged rows into the fact by ticket key; rewrite only the touched years, from the first staged date on.
 
-    The staged rows are written first, then the touched years' new content
-    (rows of keys the batch does not carry pass through; for the keys it
-    does, the survivor among old and new rows), which then takes the place of
-    those years. A merge that the fact has already is not repeated.
+    The staged rows are written first, then the new content (rows of keys the
+    batch does not carry pass through; for the keys it does, the survivor among
+    old and new rows), which then takes the place of the old. A merge that the
+    fact has already is not repeated.
     """
     notify = on_batch or (lambda e, step: None)
     content_path = f"{stage_dir}/partitions"
     if path_exists(spark, f"{content_path}/_SUCCESS"):
         touched = sorted(year_folders(spark, content_path))
-        change_years(spark, fact_path, content_path, read_fact_table(spark, content_path).count(), replaced=touched)
+        put_in_place(spark, fact_path, content_path, touched)
         return touched
     rows_path = f"{stage_dir}/rows"
     dated = staged.select(*STAGED_COLUMNS).withColumn(FACT_PARTITION, F.year("infraction_date"))
@@ -149,7 +149,7 @@ def merge_into_fact(
     touched = sorted(found["years"])
     if not touched:
         return []
-    earlier, current = split_years(read_fact_table(spark, fact_path), touched, found["oldest"])
+    _, current = split_years(read_fact_table(spark, fact_path), touched, found["oldest"])
     keys = rows.select(*TICKET_KEY).distinct()
     same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[k]) for k in TICKET_KEY])
     # Only keys the batch carries are decided again; every other row passes through.
@@ -157,9 +157,9 @@ def merge_into_fact(
     contested = current.join(keys, same_key, "left_semi").select(*STAGED_COLUMNS)
     decided = build_fact(contested.unionByName(rows.select(*STAGED_COLUMNS)))
     merged = untouched.select(*decided.columns).unionByName(decided)
-    write_fact_partitions(merged, content_path, in_place=earlier.select(*decided.columns))
+    write_fact_partitions(merged, content_path)
     notify(epoch, "staged")
-    change_years(spark, fact_path, content_path, read_fact_table(spark, content_path).count(), replaced=touched)
+    put_in_place(spark, fact_path, content_path, touched)
     return touched
 
 

@@ -126,3 +126,17 @@ def test_drift_finds_the_survivors_of_raw_rows_in_one_shuffle(spark):
     assert [tuple(r) for r in drift.collect()] == [(2024, 1, 1, 0, 1)]
     plan = drift._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("RepartitionByExpression") + plan.count("Exchange rangepartitioning") == 2
+
+
+def test_an_upsert_leaves_earlier_rows_of_the_year_as_written(spark, scratch_dir):
+    def built(*rows):
+        return build_fact(FT.staged_arrivals(frame(spark, [line(2024, tag, 2024, batch=1) | {"date_of_infraction": date} for date, tag in rows])))
+
+    path = f"{scratch_dir}/fact"
+    write_fact_partitions(built(("20240102", "a"), ("20240305", "b"), ("20240306", "c")), path)
+    for step, batch in enumerate([[("20240305", "b"), ("20240307", "d")], [("20240304", "e")], [("20240307", "f"), ("20250101", "g")]]):
+        assert FT.upsert_batch(spark, path, built(*batch), f"{scratch_dir}/{step}") == sorted({int(date[:4]) for date, _ in batch})
+    assert fact_tags(spark, path) == ["a", "b", "c", "d", "e", "f", "g"]
+    assert [FT.read_fact_table(spark, f"{scratch_dir}/{step}/partitions").count() for step in range(3)] == [3, 4, 3]
+    YT.start_from(spark, path, f"{scratch_dir}/other")
+    assert fact_tags(spark, f"{scratch_dir}/other") == fact_tags(spark, path)
