@@ -56,6 +56,19 @@ def test_a_value_that_returns_is_a_new_version(spark):
     assert [r.version for r in ticket_history(fact.limit(0), arrivals).collect()].count(1) == 1
 
 
+def test_tickets_of_days_without_arrivals_are_not_shuffled(spark):
+    # Tickets made up for the test.
+    schema = "tag_number_masked string, infraction_date date, time_of_infraction string, infraction_code int, location2 string, " + ", ".join(
+        f"{c} {'decimal(10,2)' if c == 'set_fine_amount' else 'string'}" for c in CORRECTED_FIELDS
+    )
+    tickets = [("***1", date(2024, 1, day), "0900", 5, None, "x", Decimal("30.00"), None, None, "ON") for day in (2, 3)]
+    fact = spark.createDataFrame(tickets, schema)
+    arrivals = fact.filter("infraction_date = '2024-01-03'").select("*", F.lit(datetime(2024, 2, 1)).alias("arrived_at"), F.lit(1).alias("arrival_id"))
+    found = ticket_history(fact, arrivals.withColumn("province", F.lit("QC")))
+    assert sorted((r.infraction_date.day, r.version, r.province) for r in found.collect()) == [(2, 1, "ON"), (3, 1, "ON"), (3, 2, "QC")]
+    assert "LeftAnti" in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_street_names(spark):
     names = {
         "12 KELVARO STREET W": "KELVARO ST W", "12  \tELM AV": "ELM AVE", "12": "12", "12 34 AV": "34 AVE", "12A ELM ST": "12A ELM ST",
