@@ -6,11 +6,13 @@ import datetime as dt
 
 from parkledger.functions import cleaning as C
 from parkledger.operators.fact import build_fact
+from parkledger.operators.raw import cleaning_losses
 from parkledger.operators.rollup import monthly_rollup
 from parkledger.plans import fact_table as FT
 from parkledger.plans import reports as P
 from parkledger.plans.raw_table import read_raw_table
 from parkledger.plans.warehouse import shared_warehouse
+from parkledger.sources.tables import ticket_rows
 
 
 def _plan(df) -> str:
@@ -64,3 +66,9 @@ def test_the_fact_is_sorted_once_for_grouping_and_layout(spark, data_dir):
 def test_plain_digits_are_cleaned_without_parsing_text(spark):
     plan = _plan(spark.createDataFrame([("5",)], "v string").select(C.parse_code("v").alias("code"), C.normalize_time("v").alias("time")))
     assert "THEN try_cast(v#" in plan and "THEN lpad(v#" in plan
+
+
+def test_lines_are_counted_together_before_losses_are_split_by_field(spark, data_dir):
+    plan = _plan(cleaning_losses(ticket_rows(spark, f"{data_dir}/sf0.01")))
+    # Plans read from the last step to the first.
+    assert "Aggregate" in plan.split("Generate inline")[1]
