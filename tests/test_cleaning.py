@@ -92,3 +92,10 @@ def test_missing_tokens_are_exact(spark):
 )
 def test_bucket_edges(spark, time, bucket):
     assert _one(spark, lambda c: K.time_of_day_bucket(K.infraction_hour(c)), time) == bucket
+
+
+def test_white_space_of_any_kind_is_removed_at_either_end_only(spark):
+    # Texts made up for the test.
+    texts = ["", "a", "é", "\x7f", "a b", *[t for w in C.WHITESPACE for t in (w, f"{w}a", f"a{w}", f"{w}a{w}b{w}{w}", f"é{w}")]]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", C.strip_unicode("v").alias("r"))
+    assert [r["r"] for r in df.collect()] == [t.strip() for t in texts]

@@ -72,3 +72,8 @@ def test_lines_are_counted_together_before_losses_are_split_by_field(spark, data
     plan = _plan(cleaning_losses(ticket_rows(spark, f"{data_dir}/sf0.01")))
     # Plans read from the last step to the first.
     assert "Aggregate" in plan.split("Generate inline")[1]
+
+
+def test_cells_without_white_space_at_their_ends_are_not_trimmed(spark):
+    plan = _plan(spark.createDataFrame([("5",)], "v string").select(C.strip_unicode("v").alias("v")))
+    assert "THEN v#" in plan and "ELSE trim(" in plan
