@@ -10,7 +10,7 @@ from parkledger.operators.raw import cleaning_losses
 from parkledger.operators.rollup import monthly_rollup
 from parkledger.plans import fact_table as FT
 from parkledger.plans import reports as P
-from parkledger.plans.raw_table import read_raw_table
+from parkledger.plans.raw_table import read_raw_table, year_batch
 from parkledger.plans.warehouse import shared_warehouse
 from parkledger.sources.tables import ticket_rows
 
@@ -74,6 +74,11 @@ def test_lines_are_counted_together_before_losses_are_split_by_field(spark, data
     assert "Aggregate" in plan.split("Generate inline")[1]
 
 
+def test_a_year_is_found_by_resource_names_that_the_scan_can_skip_by(spark, data_dir):
+    plan = _plan(year_batch(ticket_rows(spark, f"{data_dir}/sf0.01"), 2019))
+    assert "EqualTo(resource_name,parking-tickets-2019)" in plan and "regexp_extract(resource_name" not in plan
+
+
 def test_cells_without_white_space_at_their_ends_are_not_trimmed(spark):
     plan = _plan(spark.createDataFrame([("5",)], "v string").select(C.strip_unicode("v").alias("v")))
     assert "THEN v#" in plan and "ELSE trim(" in plan
